@@ -21,7 +21,7 @@ from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
 from thermocast.operators import archive, baselines, buckets, features, lateness, profiles, readings, requests, split, stumps
 from thermocast.plans import model as model_plan
-from thermocast.plans import incremental, prepare, scoring, training
+from thermocast.plans import incremental, prepare, scoring, site_models, training
 from thermocast.session import join_path, new_run_dir
 from thermocast.settings import DEFAULT_SETTINGS
 from thermocast.sources import uploads
@@ -390,8 +390,8 @@ def monthly_feature_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily arrival batches merged into the per-site feature table, late buckets restated.
 
-    The history is caught up in commits of 92 days; each day is still merged
-    as its own batch (see ``thermocast.plans.incremental``).
+    The history is caught up in commits of a year of arrival days; each day is
+    still merged as its own batch (see ``thermocast.plans.incremental``).
     """
     run = new_run_dir(spark, "incremental_feature_upsert")
     log = incremental.apply_daily_batches(
@@ -399,6 +399,41 @@ def incremental_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFram
         _readings(spark, tables_dir),
         join_path(run, "features"),
         join_path(run, "quarantine"),
-        days_per_commit=92,
+        days_per_commit=366,
     )
     return incremental.feature_table(log)
+
+
+# ---------------------------------------------------------------- per-site models
+
+_SITE_MODELS: dict[tuple[str, str], str] = {}
+
+
+def site_models_path(spark: SparkSession, tables_dir: str) -> str:
+    """The per-site models of this folder (partitioned by ``site_id``), trained once per session."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _SITE_MODELS:
+        path = join_path(new_run_dir(spark, "per_site_models"), "site_models")
+        site_models.fit_site_models(_archive(spark, tables_dir)).write.partitionBy("site_id").parquet(path)
+        _SITE_MODELS[key] = path
+    return _SITE_MODELS[key]
+
+
+def per_site_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tuned model per site with enough rows; its hold-out RMSE against the site's own mean."""
+    models = spark.read.parquet(site_models_path(spark, tables_dir))
+    return models.select("site_id", "train_rows", "test_rows", "rmse_scaled", "rmse_site_mean")
+
+
+def per_site_batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid request scored by its own site's model; the others written as rejected."""
+    run = new_run_dir(spark, "per_site_batch_predict")
+    lookup_path = join_path(run, "lookup")
+    models = spark.read.parquet(site_models_path(spark, tables_dir))
+    site_models.compile_lookup(models).write.parquet(lookup_path)
+    answers, rejected = site_models.score_with_site_models(
+        _requests(spark, tables_dir), spark.read.parquet(lookup_path)
+    )
+    rejected.write.parquet(join_path(run, "rejected"))
+    answers.write.parquet(join_path(run, "answers"))
+    return spark.read.parquet(join_path(run, "answers"))

@@ -1,8 +1,9 @@
 """A keyed table kept as a log of per-batch changes.
 
-Each batch writes, for the keys it touched, their complete new rows into its
-own folder ``changes/batch=<n>``, replacing any earlier attempt of the same
-batch.  The table's content is, per key, the row of the latest batch.  So:
+Each batch writes, for the keys it touched, their complete new rows tagged
+with its batch id; a commit of one or more batches is one folder
+``changes/commit=<first batch>``, replacing any earlier attempt of the same
+commit.  The table's content is, per key, the row of the latest batch.  So:
 
 * a batch is merged by key: touched keys are inserted or replaced, the rest stay;
 * applying a batch again writes the same rows to the same folder, so a rerun
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from thermocast.session import join_path, path_exists
 
 BATCH = "batch"
+COMMIT = "commit"
 
 
 class KeyedChangeLog:
@@ -42,27 +44,26 @@ class KeyedChangeLog:
     def applied_path(self) -> str:
         return join_path(self.path, "applied")
 
-    def write_batches(self, rows: DataFrame) -> None:
-        """Write rows carrying a ``batch`` column; each batch present replaces its own folder only."""
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.changes_path)
-        )
+    def write_commit(self, rows: DataFrame, commit: int) -> None:
+        """Write rows carrying a ``batch`` column as commit ``commit``, replacing an earlier attempt.
+
+        A commit may hold several batches; it is one folder, so its cost does
+        not grow with the number of batches in it.  Reruns of a failed commit
+        start at the same first batch and so reuse (overwrite) its folder.
+        """
+        rows.write.mode("overwrite").parquet(join_path(self.changes_path, f"{COMMIT}={int(commit)}"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.write_batches(rows.withColumn(BATCH, F.lit(int(batch)).cast("long")))
+        self.write_commit(rows.withColumn(BATCH, F.lit(int(batch)).cast("long")), batch)
 
-    def mark_applied(self, batches: Iterable[int]) -> None:
+    def mark_applied(self, batches: Iterable[int], commit: int | None = None) -> None:
         ids = sorted({int(b) for b in batches})
         if not ids:
             return
         schema = T.StructType([T.StructField(BATCH, T.LongType())])
-        marks = self.spark.createDataFrame([(b,) for b in ids], schema)
-        marks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(
-            self.applied_path
-        )
+        marks = self.spark.createDataFrame([(b,) for b in ids], schema).coalesce(1)
+        tag = ids[0] if commit is None else int(commit)
+        marks.write.mode("overwrite").parquet(join_path(self.applied_path, f"{COMMIT}={tag}"))
 
     def applied(self) -> set[int]:
         if not path_exists(self.spark, self.applied_path):
@@ -82,9 +83,9 @@ class KeyedChangeLog:
             return None
         if before is not None:
             changes = changes.where(F.col(BATCH) < F.lit(int(before)))
-        latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
+        latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc(), F.col(COMMIT).desc())
         out = changes.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-        return out.drop("_rank", BATCH)
+        return out.drop("_rank", BATCH, COMMIT)
 
     def compact(self, snapshot_batch: int) -> None:
         """Fold all batches up to ``snapshot_batch`` into one batch folder of that id."""
@@ -92,5 +93,5 @@ class KeyedChangeLog:
         if snap is None:
             return
         staged = join_path(self.path, f"compact-{snapshot_batch}")
-        snap.write.mode("overwrite").parquet(staged)
-        self.write_batch(self.spark.read.parquet(staged), snapshot_batch)
+        snap.withColumn(BATCH, F.lit(int(snapshot_batch)).cast("long")).write.mode("overwrite").parquet(staged)
+        self.write_commit(self.spark.read.parquet(staged), snapshot_batch)

@@ -92,7 +92,7 @@ def apply_days(
     rows = readings.where(arrival.between(first, last))
     quarantine_rows(rows.withColumn(BATCH, arrival), ("reading_id", "received_at", BATCH)).write.mode(
         "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(quarantine_path)
+    ).parquet(join_path(quarantine_path, f"commit={first}"))
     stats = _batch_stats(rows, settings)
     before = log.current(before=first)
     if before is not None:
@@ -104,8 +104,8 @@ def apply_days(
     cumulative = stats.select(
         *BUCKET_KEYS, BATCH, *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(c) for c in STAT_COLUMNS]
     ).where(F.col(BATCH) > 0)
-    log.write_batches(_with_means(cumulative, settings).select(*FEATURE_COLUMNS, *STAT_COLUMNS, BATCH))
-    log.mark_applied(days)
+    log.write_commit(_with_means(cumulative, settings).select(*FEATURE_COLUMNS, *STAT_COLUMNS, BATCH), first)
+    log.mark_applied(days, first)
 
 
 def apply_daily_batches(
@@ -161,7 +161,7 @@ def monthly_backfill(
     done = log.applied()
     if 0 not in done:
         quarantine_rows(readings, ("reading_id", "received_at")).write.mode("overwrite").parquet(quarantine_path)
-        log.mark_applied([0])
+        log.mark_applied([0], 0)
     valid = valid_readings(readings, settings)
     months = sorted(int(r["m"]) for r in valid.select(_month_id("ts").alias("m")).distinct().collect())
     todo = [m for m in months if m not in done]
@@ -172,7 +172,7 @@ def monthly_backfill(
         month_rows = readings.where(F.col("ts_text").startswith(prefix))
         features = scaled_bucket_means(month_rows, ("site_id",), settings)
         features.write.mode("overwrite").parquet(join_path(table_path, "months", f"month={m}"))
-        log.mark_applied([m])
+        log.mark_applied([m], m)
     return backfilled_table(spark, table_path)
 
 

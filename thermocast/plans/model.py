@@ -2,31 +2,30 @@
 
 The model is a three-stage Spark ML pipeline: a vector assembler over the
 features in schema order, a category indexer (slots with at most
-``max_categories`` distinct values become categorical) and a cross-validated
-gradient-boosted regression tree ensemble.  Squared loss, step 0.1; depth and
-number of rounds are tuned over a grid by k-fold RMSE, and the best candidate
-is refitted on all training rows.  The indexer is fitted once on all training
-rows, outside the folds.
+``max_categories`` distinct values become categorical) and a gradient-boosted
+regression tree ensemble.  Squared loss, step 0.1; depth and number of rounds
+are tuned over a grid by k-fold RMSE, and the best candidate is refitted on
+all training rows.  The indexer is fitted once on all training rows, outside
+the folds.
 
-Folds come from a seeded hash of each row's keys (``foldCol``), so tuning
+Folds come from a seeded hash of each row's keys (a fold column), so tuning
 does not depend on partitioning, and every random choice is seeded.  The
 estimators cache the data they iterate over; with a checkpoint folder set on
 the session, the boosting loop also checkpoints its lineage every ten rounds.
 
 A saved model is a folder holding the fitted pipeline and, beside it, its
-settings as a one-row table, so scoring always uses the bounds and period
-edges the model was trained with.
+settings and tuning results as small tables, so scoring always uses the
+bounds and period edges the model was trained with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +36,7 @@ from thermocast.settings import DEFAULT_SETTINGS, SETTINGS_SCHEMA, ModelSettings
 
 PIPELINE_DIR = "pipeline"
 SETTINGS_DIR = "settings"
+TUNING_DIR = "tuning"
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -68,8 +68,7 @@ class FittedModel:
 
     @property
     def boosted_trees(self):
-        stage = self.pipeline.stages[2]
-        return stage.bestModel if isinstance(stage, CrossValidatorModel) else stage
+        return self.pipeline.stages[2]
 
 
 def gbt_estimator(settings: ModelSettings = DEFAULT_SETTINGS, **params) -> GBTRegressor:
@@ -83,57 +82,62 @@ def gbt_estimator(settings: ModelSettings = DEFAULT_SETTINGS, **params) -> GBTRe
     )
 
 
-def build_pipeline(
-    settings: ModelSettings = DEFAULT_SETTINGS,
-    fold_col: str = "fold",
-    parallelism: int = 4,
-    depth_grid: Sequence[int] | None = None,
-    rounds_grid: Sequence[int] | None = None,
-) -> Pipeline:
-    """Assembler, category indexer and a cross-validated boosted-tree regressor."""
-    gbt = gbt_estimator(settings)
-    grid = (
-        ParamGridBuilder()
-        .addGrid(gbt.maxDepth, list(depth_grid or settings.depth_grid))
-        .addGrid(gbt.maxIter, list(rounds_grid or settings.rounds_grid))
-        .build()
-    )
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol=settings.label, predictionCol="prediction")
-    cv = CrossValidator(
-        estimator=gbt,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        numFolds=settings.num_folds,
-        foldCol=fold_col,
-        seed=settings.split_seed,
-        parallelism=parallelism,
-    )
-    return Pipeline(stages=[assembler(settings.features), indexer(settings), cv])
+def feature_pipeline(settings: ModelSettings = DEFAULT_SETTINGS) -> Pipeline:
+    """Vector assembler and category indexer: the model's input stages."""
+    return Pipeline(stages=[assembler(settings.features), indexer(settings)])
+
+
+def candidate_grid(settings: ModelSettings = DEFAULT_SETTINGS) -> list[tuple[int, int]]:
+    """(depth, rounds) candidates in listing order: depth outer, rounds inner."""
+    return [(d, r) for d in settings.depth_grid for r in settings.rounds_grid]
 
 
 def fit_model(
     train: DataFrame,
     settings: ModelSettings = DEFAULT_SETTINGS,
     fold_col: str = "fold",
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> FittedModel:
-    """Fit and tune on complete training rows that carry a ``fold`` column.
-
-    The training rows are cached for the duration of the fit (tuning reads them
-    once per fold and candidate) and released afterwards.
+    """Fit the input stages, tune depth and rounds by k-fold RMSE, refit the best on all rows.
+
+    ``train`` holds complete training rows with a ``fold`` column.  Every
+    (fold, candidate) fit is an independent Spark ML job; they are submitted
+    together from a thread pool (``parallelism``, default all of them), so the
+    cluster works on all folds at once rather than one fold after another.
+    The lowest mean RMSE wins, the earlier candidate on ties.  The transformed
+    training rows are cached for the duration of the fit and released after.
     """
     cached = train.cache()
+    data = None
     try:
-        pipeline_model = build_pipeline(settings, fold_col, parallelism).fit(cached)
+        prep = feature_pipeline(settings).fit(cached)
+        data = prep.transform(cached).select(INDEXED_FEATURES, settings.label, fold_col).cache()
+        grid = candidate_grid(settings)
+        evaluator = RegressionEvaluator(metricName="rmse", labelCol=settings.label, predictionCol="prediction")
+
+        def score(job: tuple[int, int, int]) -> float:
+            fold, depth, rounds = job
+            fit_rows = data.where(F.col(fold_col) != fold)
+            held = data.where(F.col(fold_col) == fold)
+            model = gbt_estimator(settings, maxDepth=depth, maxIter=rounds).fit(fit_rows)
+            return evaluator.evaluate(model.transform(held))
+
+        jobs = [(k, d, r) for k in range(settings.num_folds) for d, r in grid]
+        with ThreadPoolExecutor(max_workers=parallelism or len(jobs)) as pool:
+            scores = list(pool.map(score, jobs))
+        candidates = []
+        for d, r in grid:
+            per_fold = [s for (k, dd, rr), s in zip(jobs, scores) if (dd, rr) == (d, r)]
+            candidates.append((d, r, sum(per_fold) / len(per_fold)))
+        best_rmse = min(c[2] for c in candidates)
+        depth, rounds = next((d, r) for d, r, m in candidates if m == best_rmse)
+        best = gbt_estimator(settings, maxDepth=depth, maxIter=rounds).fit(data)
     finally:
+        if data is not None:
+            data.unpersist()
         cached.unpersist()
-    cv_model = pipeline_model.stages[2]
-    maps = cv_model.getEstimatorParamMaps()
-    est = cv_model.getEstimator()
-    candidates = [
-        (int(m[est.maxDepth]), int(m[est.maxIter]), float(score)) for m, score in zip(maps, cv_model.avgMetrics)
-    ]
-    return FittedModel(pipeline_model, settings, candidates)
+    pipeline = PipelineModel(stages=[*prep.stages, best])
+    return FittedModel(pipeline, settings, candidates)
 
 
 def candidates_frame(spark: SparkSession, fitted: FittedModel) -> DataFrame:
@@ -153,6 +157,8 @@ def save_model(spark: SparkSession, fitted: FittedModel, path: str, overwrite: b
     writer.save(join_path(path, PIPELINE_DIR))
     mode = "overwrite" if overwrite else "errorifexists"
     fitted.settings.to_frame(spark).coalesce(1).write.mode(mode).parquet(join_path(path, SETTINGS_DIR))
+    if fitted.candidates:
+        candidates_frame(spark, fitted).coalesce(1).write.mode(mode).parquet(join_path(path, TUNING_DIR))
 
 
 def load_settings(spark: SparkSession, path: str) -> ModelSettings:
@@ -161,9 +167,14 @@ def load_settings(spark: SparkSession, path: str) -> ModelSettings:
 
 
 def load_model(spark: SparkSession, path: str) -> FittedModel:
-    """Load a saved pipeline together with its stored settings, from storage alone."""
+    """Load a saved pipeline together with its stored settings and tuning results, from storage alone."""
     pipeline = PipelineModel.load(join_path(path, PIPELINE_DIR))
-    return FittedModel(pipeline, load_settings(spark, path))
+    candidates = []
+    tuning = join_path(path, TUNING_DIR)
+    if path_exists(spark, tuning):
+        rows = spark.read.parquet(tuning).orderBy("max_depth", "max_iter").collect()
+        candidates = [(int(r["max_depth"]), int(r["max_iter"]), float(r["mean_rmse"])) for r in rows]
+    return FittedModel(pipeline, load_settings(spark, path), candidates)
 
 
 def predict(fitted: FittedModel, features: DataFrame, keep_unseen: bool = False) -> DataFrame:
@@ -195,7 +206,7 @@ def training_curve(
     """
     cached = train.cache()
     try:
-        prep = Pipeline(stages=[assembler(settings.features), indexer(settings)]).fit(cached)
+        prep = feature_pipeline(settings).fit(cached)
         data = prep.transform(cached)
         gbt = gbt_estimator(settings, maxDepth=max_depth, maxIter=rounds).fit(data)
         mse = gbt.evaluateEachIteration(data, "squared")

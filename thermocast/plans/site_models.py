@@ -1,0 +1,355 @@
+"""One tuned indoor-temperature model per site, trained where the site's rows are.
+
+Sites are independent, so their models are trained in parallel with
+``groupBy("site_id").applyInPandas``: each task receives one site's archive
+rows and fits the same kind of model as the pooled job — boosted regression
+trees on squared loss with step 0.1, slots with at most ``max_categories``
+distinct training values categorical, depth and rounds tuned by k-fold RMSE
+on the keyed folds, then refitted on all of the site's training rows.  A
+site's rows are bounded by its calendar (at most one row per day and part of
+day, plus copies), so a group stays small however large the tables grow; a
+site holding a large share of all readings still has only that many buckets.
+
+The trees follow Spark ML's rules: continuous slots split at midpoints of
+adjacent distinct values (or at count quantiles beyond ``max_bins``),
+categorical slots split on prefixes of their categories ordered by mean
+target, variance impurity, the first tree fits the label and later trees fit
+``2 * (label - prediction)`` with weight ``step``.
+
+A fitted site model is stored as JSON in a table partitioned by site.  For
+scoring it is compiled into a lookup table: the outdoor slot's thresholds cut
+its range into intervals, and every (weekday, part of day, interval) gets its
+prediction.  Scoring a request is then an equi-join on
+(site, weekday, part of day, interval) - no model code runs per request.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from thermocast.functions.scaling import scale, unscale
+from thermocast.operators.requests import request_problem
+from thermocast.operators.split import ARCHIVE_KEYS, complete_rows, keyed_split, with_folds
+from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
+
+MAX_BINS = 32
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()),
+        T.StructField("train_rows", T.LongType()),
+        T.StructField("test_rows", T.LongType()),
+        T.StructField("rmse_scaled", T.DoubleType()),
+        T.StructField("rmse_site_mean", T.DoubleType()),
+        T.StructField("model", T.StringType()),
+    ]
+)
+
+LOOKUP_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()),
+        T.StructField("week_day", T.IntegerType()),
+        T.StructField("day_period", T.IntegerType()),
+        T.StructField("interval", T.IntegerType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("cuts", T.ArrayType(T.DoubleType())),
+        T.StructField("outdoor_categorical", T.BooleanType()),
+    ]
+)
+
+
+# ---------------------------------------------------------------- trees
+
+
+def continuous_splits(x: np.ndarray, max_bins: int = MAX_BINS) -> np.ndarray:
+    """Candidate thresholds of a continuous slot, as Spark ML chooses them."""
+    values, counts = np.unique(x, return_counts=True)
+    if len(values) <= 1:
+        return np.array([])
+    if len(values) - 1 <= max_bins - 1:
+        return (values[:-1] + values[1:]) / 2.0
+    stride = len(x) / max_bins
+    splits = []
+    current, target = counts[0], stride
+    for i in range(1, len(values)):
+        previous = current
+        current += counts[i]
+        if abs(previous - target) < abs(current - target):
+            splits.append((values[i - 1] + values[i]) / 2.0)
+            target += stride
+    return np.array(splits)
+
+
+class Binned:
+    """Training rows with each slot coded as a small integer bin."""
+
+    def __init__(self, X: np.ndarray, categorical: dict[int, list[float]], max_bins: int = MAX_BINS):
+        self.categorical = categorical
+        self.splits: dict[int, np.ndarray] = {}
+        cols = []
+        for j in range(X.shape[1]):
+            if j in categorical:
+                code = {v: i for i, v in enumerate(categorical[j])}
+                cols.append(np.array([code[v] for v in X[:, j].tolist()], dtype=int))
+            else:
+                s = continuous_splits(X[:, j], max_bins)
+                self.splits[j] = s
+                cols.append(np.searchsorted(s, X[:, j], side="left"))
+        self.bins = np.stack(cols, axis=1)
+
+
+def _sse(n, s, ss):
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(n > 0, ss - s * s / np.maximum(n, 1), 0.0)
+
+
+def _best_split(data: Binned, idx: np.ndarray, y: np.ndarray):
+    yt = y[idx]
+    parent = _sse(np.array(len(yt)), yt.sum(), (yt * yt).sum())
+    best = None
+    best_gain = 0.0
+    for j in range(data.bins.shape[1]):
+        b = data.bins[idx, j]
+        if j in data.categorical:
+            k = len(data.categorical[j])
+        else:
+            k = len(data.splits[j]) + 1
+        n = np.bincount(b, minlength=k).astype(float)
+        s = np.bincount(b, weights=yt, minlength=k)
+        ss = np.bincount(b, weights=yt * yt, minlength=k)
+        if j in data.categorical:
+            present = np.flatnonzero(n > 0)
+            order = present[np.argsort(s[present] / n[present], kind="stable")]
+        else:
+            order = np.arange(k)
+        cn, cs, css = np.cumsum(n[order]), np.cumsum(s[order]), np.cumsum(ss[order])
+        if len(order) < 2:
+            continue
+        ln, ls, lss = cn[:-1], cs[:-1], css[:-1]
+        rn, rs, rss = cn[-1] - ln, cs[-1] - ls, css[-1] - lss
+        gain = parent - _sse(ln, ls, lss) - _sse(rn, rs, rss)
+        gain = np.where((ln >= 1) & (rn >= 1), gain, -np.inf)
+        p = int(np.argmax(gain))
+        if gain[p] > best_gain + 1e-15:
+            best_gain = float(gain[p])
+            if j in data.categorical:
+                best = (j, "c", [data.categorical[j][c] for c in order[: p + 1]])
+            else:
+                best = (j, "t", float(data.splits[j][order[p]]))
+    return best
+
+
+def _goes_left(node: dict, X: np.ndarray) -> np.ndarray:
+    x = X[:, node["f"]]
+    if "c" in node:
+        return np.isin(x, node["c"])
+    return x <= node["t"]
+
+
+def fit_tree(data: Binned, X: np.ndarray, y: np.ndarray, max_depth: int) -> list[dict]:
+    """A regression tree as a list of nodes (index 0 is the root)."""
+    nodes: list[dict] = []
+
+    def grow(idx: np.ndarray, depth: int) -> int:
+        me = len(nodes)
+        nodes.append({"p": float(y[idx].mean())})
+        if depth >= max_depth or len(idx) < 2:
+            return me
+        split = _best_split(data, idx, y)
+        if split is None:
+            return me
+        j, kind, where = split
+        node = {"f": j, ("c" if kind == "c" else "t"): where, "p": nodes[me]["p"]}
+        left = _goes_left(node, X[idx])
+        node["l"] = grow(idx[left], depth + 1)
+        node["r"] = grow(idx[~left], depth + 1)
+        nodes[me] = node
+        return me
+
+    grow(np.arange(len(y)), 0)
+    return nodes
+
+
+def predict_tree(nodes: list[dict], X: np.ndarray) -> np.ndarray:
+    out = np.empty(len(X))
+    stack = [(0, np.arange(len(X)))]
+    while stack:
+        i, idx = stack.pop()
+        node = nodes[i]
+        if "l" not in node:
+            out[idx] = node["p"]
+            continue
+        left = _goes_left(node, X[idx])
+        stack.append((node["l"], idx[left]))
+        stack.append((node["r"], idx[~left]))
+    return out
+
+
+def fit_boosted(X: np.ndarray, y: np.ndarray, categorical: dict, depth: int, rounds: int, step: float) -> dict:
+    data = Binned(X, categorical)
+    trees, weights = [], []
+    f = np.zeros(len(y))
+    for m in range(rounds):
+        target = y if m == 0 else 2.0 * (y - f)
+        tree = fit_tree(data, X, target, depth)
+        w = 1.0 if m == 0 else step
+        f = f + w * predict_tree(tree, X)
+        trees.append(tree)
+        weights.append(w)
+    return {
+        "categorical": {str(k): v for k, v in categorical.items()},
+        "splits": {str(k): v.tolist() for k, v in data.splits.items()},
+        "trees": trees,
+        "weights": weights,
+    }
+
+
+def predict_boosted(model: dict, X: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(X))
+    for tree, w in zip(model["trees"], model["weights"]):
+        total += w * predict_tree(tree, X)
+    return total
+
+
+def _rmse(a: np.ndarray, b: np.ndarray) -> float:
+    return float(np.sqrt(np.mean((a - b) ** 2)))
+
+
+# ---------------------------------------------------------------- per-site fit
+
+
+def _site_fitter(settings: ModelSettings, min_train: int, min_test: int):
+    features, label = list(settings.features), settings.label
+    grid = [(d, r) for d in settings.depth_grid for r in settings.rounds_grid]
+
+    def fit_site(rows: pd.DataFrame) -> pd.DataFrame:
+        train = rows[rows["is_train"]]
+        test = rows[~rows["is_train"]]
+        if len(train) < min_train or len(test) < min_test:
+            return pd.DataFrame(columns=[f.name for f in REPORT_SCHEMA.fields])
+        X = train[features].to_numpy(dtype=float)
+        y = train[label].to_numpy(dtype=float)
+        folds = train["fold"].to_numpy()
+        categorical = {}
+        for j in range(X.shape[1]):
+            values = np.unique(X[:, j])
+            if len(values) <= settings.max_categories:
+                categorical[j] = sorted(values.tolist(), key=lambda v: (v != 0.0, v))
+        scores = []
+        for depth, rounds in grid:
+            per_fold = []
+            for k in range(settings.num_folds):
+                fit_mask, held = folds != k, folds == k
+                if not held.any() or not fit_mask.any():
+                    continue
+                m = fit_boosted(X[fit_mask], y[fit_mask], categorical, depth, rounds, settings.step_size)
+                per_fold.append(_rmse(predict_boosted(m, X[held]), y[held]))
+            scores.append(np.mean(per_fold) if per_fold else np.inf)
+        depth, rounds = grid[int(np.argmin(scores))]
+        model = fit_boosted(X, y, categorical, depth, rounds, settings.step_size)
+        model["best"] = [depth, rounds]
+        model["cv_rmse"] = [float(s) for s in scores]
+        Xt = test[features].to_numpy(dtype=float)
+        yt = test[label].to_numpy(dtype=float)
+        return pd.DataFrame(
+            {
+                "site_id": [int(rows["site_id"].iloc[0])],
+                "train_rows": [len(train)],
+                "test_rows": [len(test)],
+                "rmse_scaled": [_rmse(predict_boosted(model, Xt), yt)],
+                "rmse_site_mean": [_rmse(np.full(len(yt), y.mean()), yt)],
+                "model": [json.dumps(model)],
+            }
+        )
+
+    return fit_site
+
+
+def fit_site_models(
+    archive: DataFrame,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    min_train: int = 10,
+    min_test: int = 1,
+) -> DataFrame:
+    """One row per site with enough rows: sizes, hold-out RMSE, site-mean RMSE and the model JSON."""
+    rows = with_folds(keyed_split(complete_rows(archive, settings), ARCHIVE_KEYS, settings), ARCHIVE_KEYS, settings)
+    cols = ["site_id", *settings.features, settings.label, "is_train", "fold"]
+    spark = archive.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A fixed partition count: adaptive execution would otherwise merge the small
+    # shuffle output into one task and fit every site one after another.
+    spread = rows.select(*cols).repartition(tasks, "site_id")
+    return spread.groupBy("site_id").applyInPandas(_site_fitter(settings, min_train, min_test), REPORT_SCHEMA)
+
+
+# ---------------------------------------------------------------- compiled scoring
+
+
+def _compile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for site_id, text in zip(pdf["site_id"], pdf["model"]):
+            model = json.loads(text)
+            cats = {int(k): v for k, v in model["categorical"].items()}
+            days, periods = cats.get(0), cats.get(1)
+            if days is None or periods is None:
+                continue
+            if 2 in cats:
+                cuts, reps, categorical = list(cats[2]), list(cats[2]), True
+            else:
+                cuts = sorted({float(c) for c in model["splits"].get("2", [])})
+                reps = cuts + [cuts[-1] + 1.0] if cuts else [0.0]
+                categorical = False
+            grid = np.array([(d, p, x) for d in days for p in periods for x in reps], dtype=float)
+            pred = predict_boosted(model, grid) if len(grid) else np.array([])
+            n = len(reps)
+            for i, (d, p, _) in enumerate(grid):
+                out.append((int(site_id), int(d), int(p), i % n, float(pred[i]), cuts, categorical))
+        yield pd.DataFrame(out, columns=[f.name for f in LOOKUP_SCHEMA.fields])
+
+
+def compile_lookup(models: DataFrame) -> DataFrame:
+    """Per site: (weekday, part of day, outdoor interval) -> scaled prediction, and the interval cuts."""
+    return models.select("site_id", "model").mapInPandas(_compile, LOOKUP_SCHEMA)
+
+
+def score_with_site_models(
+    requests: DataFrame, lookup: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS
+) -> tuple[DataFrame, DataFrame]:
+    """Answers of valid requests whose site has a model, and rejected requests with a reason.
+
+    The interval of a request's scaled outdoor value is found against its
+    site's cuts (one small row per site), then the prediction comes from an
+    equi-join.  Both joins are on the site key; adaptive execution splits a
+    site that holds a large share of the requests.
+    """
+    lo, hi = settings.lower_bound, settings.upper_bound
+    problem = request_problem(settings)
+    checked = requests.withColumn("reason", problem)
+    valid = checked.where(F.col("reason").isNull()).withColumn("norm_outdoor", scale("outdoor_temp", lo, hi))
+    cuts = lookup.select("site_id", "cuts", "outdoor_categorical").dropDuplicates(["site_id"])
+    located = valid.join(cuts, "site_id", "left").withColumn(
+        "interval",
+        F.when(
+            F.col("outdoor_categorical"),
+            F.array_position(F.col("cuts"), F.col("norm_outdoor")).cast("int") - 1,
+        ).otherwise(F.size(F.filter(F.col("cuts"), lambda t: F.col("norm_outdoor") > t)).cast("int")),
+    )
+    keys = ["site_id", "week_day", "day_period", "interval"]
+    scored = located.join(lookup.select(*keys, "prediction"), keys, "left")
+    answers = scored.where(F.col("prediction").isNotNull()).select(
+        "request_id", "site_id", unscale("prediction", lo, hi).alias("predicted_indoor_temp")
+    )
+    unscored = scored.where(F.col("prediction").isNull()).select(
+        "request_id",
+        F.when(F.col("cuts").isNull(), F.lit("no_model")).otherwise(F.lit("unseen_category")).alias("reason"),
+    )
+    rejected = checked.where(F.col("reason").isNotNull()).select("request_id", "reason").unionByName(unscored)
+    return answers, rejected

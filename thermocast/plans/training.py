@@ -48,7 +48,7 @@ def train_and_score(
     predictions_path: str,
     settings: ModelSettings = DEFAULT_SETTINGS,
     overwrite: bool = False,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> TrainingRun:
     """Train and tune on the keyed training side, save the model, score the held-out rows.
 
