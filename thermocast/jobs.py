@@ -21,12 +21,12 @@ from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
 from thermocast.operators import archive, baselines, buckets, features, lateness, profiles, readings, requests, split, stumps
 from thermocast.plans import model as model_plan
-from thermocast.plans import incremental, prepare, scoring, site_models, training
+from thermocast.plans import incremental, prepare, published, scoring, site_models, training
 from thermocast.session import join_path, new_run_dir
 from thermocast.settings import DEFAULT_SETTINGS
 from thermocast.sources import uploads
 from thermocast.sources.csv import read_typed_csv, write_csv
-from thermocast.sources.tables import FEATURE_FILE_SCHEMA, read_table
+from thermocast.sources.tables import FEATURE_FILE_SCHEMA, read_table, table_path
 
 S = DEFAULT_SETTINGS
 ARCHIVE_KEYS = split.ARCHIVE_KEYS
@@ -285,24 +285,41 @@ def csv_features_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 _TRAINED: dict[tuple[str, str], training.TrainingRun] = {}
 
 
+def _train_archive_model(spark: SparkSession, tables_dir: str) -> training.TrainingRun:
+    run = new_run_dir(spark, "train_and_score")
+    result = training.train_and_score(
+        spark, _archive(spark, tables_dir), ARCHIVE_KEYS, join_path(run, "model"), join_path(run, "holdout.csv")
+    )
+    key = published.index_key(spark, "train_and_score", table_path(tables_dir, "feature_archive"), S)
+    published.publish(spark, key, result.record())
+    _TRAINED[(spark.sparkContext.applicationId, tables_dir)] = result
+    return result
+
+
 def trained_archive_model(spark: SparkSession, tables_dir: str) -> training.TrainingRun:
-    """The model of ``train_and_score`` for this folder, trained once per session."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _TRAINED:
-        run = new_run_dir(spark, "train_and_score")
-        _TRAINED[key] = training.train_and_score(
-            spark,
-            _archive(spark, tables_dir),
-            ARCHIVE_KEYS,
-            join_path(run, "model"),
-            join_path(run, "holdout.csv"),
-        )
-    return _TRAINED[key]
+    """The model ``train_and_score`` saved for this folder's archive, trained only if none exists.
+
+    Looks in this session first, then in the published index under the
+    checkpoint folder (another process may have trained it).
+    """
+    memo = (spark.sparkContext.applicationId, tables_dir)
+    if memo in _TRAINED:
+        return _TRAINED[memo]
+    key = published.index_key(spark, "train_and_score", table_path(tables_dir, "feature_archive"), S)
+    record = published.lookup(spark, key)
+    if record is not None:
+        _TRAINED[memo] = training.TrainingRun.from_record(spark, record)
+        return _TRAINED[memo]
+    return _train_archive_model(spark, tables_dir)
 
 
 def train_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed split, tuned boosted trees, saved model and hold-out predictions."""
-    return trained_archive_model(spark, tables_dir).holdout
+    """Keyed split, tuned boosted trees, saved model and hold-out predictions.
+
+    Always trains into a new folder; the run is then published for the jobs
+    that score with it.
+    """
+    return _train_archive_model(spark, tables_dir).holdout
 
 
 def model_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,13 +427,19 @@ _SITE_MODELS: dict[tuple[str, str], str] = {}
 
 
 def site_models_path(spark: SparkSession, tables_dir: str) -> str:
-    """The per-site models of this folder (partitioned by ``site_id``), trained once per session."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _SITE_MODELS:
+    """The per-site models of this folder (partitioned by ``site_id``), trained only if none exist."""
+    memo = (spark.sparkContext.applicationId, tables_dir)
+    if memo in _SITE_MODELS:
+        return _SITE_MODELS[memo]
+    key = published.index_key(spark, "per_site_models", table_path(tables_dir, "feature_archive"), S)
+    record = published.lookup(spark, key)
+    if record is None:
         path = join_path(new_run_dir(spark, "per_site_models"), "site_models")
         site_models.fit_site_models(_archive(spark, tables_dir)).write.partitionBy("site_id").parquet(path)
-        _SITE_MODELS[key] = path
-    return _SITE_MODELS[key]
+        record = {"path": path}
+        published.publish(spark, key, record)
+    _SITE_MODELS[memo] = record["path"]
+    return record["path"]
 
 
 def per_site_models(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermocast.operators.split import keyed_split, with_folds
-from thermocast.plans.model import FittedModel, fit_model, predict, save_model
+from thermocast.plans.model import FittedModel, fit_model, load_model, predict, save_model
 from thermocast.session import path_exists
 from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
 from thermocast.sources.csv import read_typed_csv, write_csv
@@ -26,6 +28,26 @@ class TrainingRun:
     model_path: str
     predictions_path: str
 
+    def record(self) -> dict:
+        """What it takes to find this run again: paths, counts and the hold-out schema."""
+        return {
+            "model_path": self.model_path,
+            "predictions_path": self.predictions_path,
+            "rows_left_out": self.rows_left_out,
+            "holdout_schema": self.holdout.schema.json(),
+        }
+
+    @classmethod
+    def from_record(cls, spark: SparkSession, record: dict) -> "TrainingRun":
+        schema = T.StructType.fromJson(json.loads(record["holdout_schema"]))
+        return cls(
+            load_model(spark, record["model_path"]),
+            read_typed_csv(spark, record["predictions_path"], schema),
+            int(record["rows_left_out"]),
+            record["model_path"],
+            record["predictions_path"],
+        )
+
 
 def split_rows(
     features: DataFrame, keys: Sequence[str], settings: ModelSettings = DEFAULT_SETTINGS

@@ -55,3 +55,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def content_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and latest modification time of everything under ``path``, as text.
+
+    Identifies one version of an input table cheaply (a metadata call, no scan).
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    latest = 0
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        latest = max(latest, int(files.next().getModificationTime()))
+    return f"{int(summary.getLength())}:{int(summary.getFileCount())}:{latest}"
