@@ -1,0 +1,42 @@
+"""Per-site boosted trees: the tree learner, and scoring through the compiled lookup."""
+
+import json
+
+import numpy as np
+import pytest
+
+from thermocast.plans import site_models as S
+
+
+def test_learner_reproduces_two_stumps():
+    X = np.array([[0.0], [1.0], [2.0], [3.0]])
+    y = np.array([0.0, 1.0, 4.0, 6.0])
+    model = S.fit_boosted(X, y, {}, depth=1, rounds=2, step=0.1)
+    assert S.predict_boosted(model, X) == pytest.approx([0.433333, 0.433333, 4.933333, 5.2], abs=1e-6)
+
+
+def test_continuous_splits_are_midpoints():
+    assert S.continuous_splits(np.array([3.0, 1.0, 2.0, 2.0])).tolist() == [1.5, 2.5]
+
+
+def test_lookup_scoring_equals_direct_prediction(spark, small_tables):
+    archive = spark.read.parquet(f"{small_tables}/feature_archive.parquet")
+    models = S.fit_site_models(archive, S.DEFAULT_SETTINGS.__class__(depth_grid=(2,), rounds_grid=(5,))).cache()
+    lookup = S.compile_lookup(models).cache()
+    requests = spark.read.parquet(f"{small_tables}/scoring_requests.parquet")
+    answers, rejected = S.score_with_site_models(requests, lookup)
+    got = {r["request_id"]: r["predicted_indoor_temp"] for r in answers.collect()}
+    by_site = {r["site_id"]: json.loads(r["model"]) for r in models.collect()}
+    reqs = requests.collect()
+    checked = 0
+    for r in reqs:
+        if r["request_id"] not in got:
+            continue
+        x = np.array([[r["week_day"], r["day_period"], (r["outdoor_temp"] + 40) / 84]])
+        want = S.predict_boosted(by_site[r["site_id"]], x)[0] * 84 - 40
+        assert got[r["request_id"]] == pytest.approx(want, abs=1e-9)
+        checked += 1
+    assert checked > 0
+    reasons = {r["reason"] for r in rejected.collect()}
+    assert reasons <= {"bad_week_day", "bad_day_period", "bad_outdoor_temp", "no_model", "unseen_category"}
+    assert len(got) + rejected.count() == len(reqs)

@@ -185,13 +185,18 @@ def predict(fitted: FittedModel, features: DataFrame, keep_unseen: bool = False)
     """
     pipeline = fitted.pipeline
     if keep_unseen:
-        pipeline.stages[1].setHandleInvalid("keep")
+        stages = list(pipeline.stages)
+        stages[1] = keeping_unseen(stages[1])
+        pipeline = PipelineModel(stages=stages)
     scored = pipeline.transform(features)
-    if keep_unseen:
-        pipeline.stages[1].setHandleInvalid("error")
     return scored.drop("raw_features", INDEXED_FEATURES)
 
 
+def keeping_unseen(indexer_model):
+    """A copy of a fitted category indexer that gives unseen values the next index."""
+    return indexer_model.copy({indexer_model.handleInvalid: "keep"})
+
+
 def training_curve(
     spark: SparkSession,
     train: DataFrame,
