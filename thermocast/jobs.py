@@ -426,6 +426,15 @@ def incremental_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFram
 _SITE_MODELS: dict[tuple[str, str], str] = {}
 
 
+def _fit_site_models(spark: SparkSession, tables_dir: str) -> str:
+    path = join_path(new_run_dir(spark, "per_site_models"), "site_models")
+    site_models.fit_site_models(_archive(spark, tables_dir)).write.partitionBy("site_id").parquet(path)
+    key = published.index_key(spark, "per_site_models", table_path(tables_dir, "feature_archive"), S)
+    published.publish(spark, key, {"path": path})
+    _SITE_MODELS[(spark.sparkContext.applicationId, tables_dir)] = path
+    return path
+
+
 def site_models_path(spark: SparkSession, tables_dir: str) -> str:
     """The per-site models of this folder (partitioned by ``site_id``), trained only if none exist."""
     memo = (spark.sparkContext.applicationId, tables_dir)
@@ -434,17 +443,18 @@ def site_models_path(spark: SparkSession, tables_dir: str) -> str:
     key = published.index_key(spark, "per_site_models", table_path(tables_dir, "feature_archive"), S)
     record = published.lookup(spark, key)
     if record is None:
-        path = join_path(new_run_dir(spark, "per_site_models"), "site_models")
-        site_models.fit_site_models(_archive(spark, tables_dir)).write.partitionBy("site_id").parquet(path)
-        record = {"path": path}
-        published.publish(spark, key, record)
+        return _fit_site_models(spark, tables_dir)
     _SITE_MODELS[memo] = record["path"]
     return record["path"]
 
 
 def per_site_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One tuned model per site with enough rows; its hold-out RMSE against the site's own mean."""
-    models = spark.read.parquet(site_models_path(spark, tables_dir))
+    """One tuned model per site with enough rows; its hold-out RMSE against the site's own mean.
+
+    Always trains (each site's model saved under its ``site_id``) and publishes
+    the result for the per-site scoring job.
+    """
+    models = spark.read.parquet(_fit_site_models(spark, tables_dir))
     return models.select("site_id", "train_rows", "test_rows", "rmse_scaled", "rmse_site_mean")
 
 

@@ -106,44 +106,8 @@ class Binned:
 
 
 def _sse(n, s, ss):
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(n > 0, ss - s * s / np.maximum(n, 1), 0.0)
-
-
-def _best_split(data: Binned, idx: np.ndarray, y: np.ndarray):
-    yt = y[idx]
-    parent = _sse(np.array(len(yt)), yt.sum(), (yt * yt).sum())
-    best = None
-    best_gain = 0.0
-    for j in range(data.bins.shape[1]):
-        b = data.bins[idx, j]
-        if j in data.categorical:
-            k = len(data.categorical[j])
-        else:
-            k = len(data.splits[j]) + 1
-        n = np.bincount(b, minlength=k).astype(float)
-        s = np.bincount(b, weights=yt, minlength=k)
-        ss = np.bincount(b, weights=yt * yt, minlength=k)
-        if j in data.categorical:
-            present = np.flatnonzero(n > 0)
-            order = present[np.argsort(s[present] / n[present], kind="stable")]
-        else:
-            order = np.arange(k)
-        cn, cs, css = np.cumsum(n[order]), np.cumsum(s[order]), np.cumsum(ss[order])
-        if len(order) < 2:
-            continue
-        ln, ls, lss = cn[:-1], cs[:-1], css[:-1]
-        rn, rs, rss = cn[-1] - ln, cs[-1] - ls, css[-1] - lss
-        gain = parent - _sse(ln, ls, lss) - _sse(rn, rs, rss)
-        gain = np.where((ln >= 1) & (rn >= 1), gain, -np.inf)
-        p = int(np.argmax(gain))
-        if gain[p] > best_gain + 1e-15:
-            best_gain = float(gain[p])
-            if j in data.categorical:
-                best = (j, "c", [data.categorical[j][c] for c in order[: p + 1]])
-            else:
-                best = (j, "t", float(data.splits[j][order[p]]))
-    return best
+    """Sum of squared deviations from the mean, from count, sum and sum of squares."""
+    return np.where(n > 0, ss - s * s / np.maximum(n, 1), 0.0)
 
 
 def _goes_left(node: dict, X: np.ndarray) -> np.ndarray:
@@ -153,30 +117,6 @@ def _goes_left(node: dict, X: np.ndarray) -> np.ndarray:
     return x <= node["t"]
 
 
-def fit_tree(data: Binned, X: np.ndarray, y: np.ndarray, max_depth: int) -> list[dict]:
-    """A regression tree as a list of nodes (index 0 is the root)."""
-    nodes: list[dict] = []
-
-    def grow(idx: np.ndarray, depth: int) -> int:
-        me = len(nodes)
-        nodes.append({"p": float(y[idx].mean())})
-        if depth >= max_depth or len(idx) < 2:
-            return me
-        split = _best_split(data, idx, y)
-        if split is None:
-            return me
-        j, kind, where = split
-        node = {"f": j, ("c" if kind == "c" else "t"): where, "p": nodes[me]["p"]}
-        left = _goes_left(node, X[idx])
-        node["l"] = grow(idx[left], depth + 1)
-        node["r"] = grow(idx[~left], depth + 1)
-        nodes[me] = node
-        return me
-
-    grow(np.arange(len(y)), 0)
-    return nodes
-
-
 def predict_tree(nodes: list[dict], X: np.ndarray) -> np.ndarray:
     out = np.empty(len(X))
     stack = [(0, np.arange(len(X)))]
@@ -192,15 +132,126 @@ def predict_tree(nodes: list[dict], X: np.ndarray) -> np.ndarray:
     return out
 
 
+def _grow_level_wise(data: Binned, cells: np.ndarray, n: np.ndarray, s: np.ndarray, ss: np.ndarray, max_depth: int):
+    """One regression tree over cells with target statistics; returns (nodes, leaf value per cell).
+
+    All nodes of a level are split together: one weighted ``bincount`` per
+    slot gives every node's per-bin statistics, so the Python work per level
+    does not grow with the number of nodes.
+    """
+    m = len(n)
+    nodes: list[dict] = [{"p": float(s.sum() / n.sum())}]
+    node_id = [0]  # frontier position -> index in ``nodes``
+    where = np.zeros(m, dtype=int)  # frontier position of each cell, -1 when in a finished leaf
+    value = np.full(m, nodes[0]["p"])
+    widths = [len(data.categorical[j]) if j in data.categorical else len(data.splits[j]) + 1 for j in range(cells.shape[1])]
+    kmax = max(widths)
+    for _ in range(max_depth):
+        live = where >= 0
+        if not live.any():
+            break
+        width = len(node_id)
+        pos = where[live]
+        tn = np.bincount(pos, weights=n[live], minlength=width)
+        ts = np.bincount(pos, weights=s[live], minlength=width)
+        tss = np.bincount(pos, weights=ss[live], minlength=width)
+        parent = _sse(tn, ts, tss)
+        best_gain = np.zeros(width)
+        best_feat = np.full(width, -1)
+        best_left = np.zeros((width, kmax), dtype=bool)
+        for j, k in enumerate(widths):
+            key = pos * k + cells[live, j]
+            N = np.bincount(key, weights=n[live], minlength=width * k).reshape(width, k)
+            S = np.bincount(key, weights=s[live], minlength=width * k).reshape(width, k)
+            SS = np.bincount(key, weights=ss[live], minlength=width * k).reshape(width, k)
+            if j in data.categorical:
+                mean = np.where(N > 0, S / np.where(N > 0, N, 1), np.inf)
+                order = np.argsort(mean, axis=1, kind="stable")
+                N, S, SS = (np.take_along_axis(a, order, 1) for a in (N, S, SS))
+            else:
+                order = None
+            cN = np.cumsum(N, 1)[:, :-1]
+            cS = np.cumsum(S, 1)[:, :-1]
+            cSS = np.cumsum(SS, 1)[:, :-1]
+            if cN.shape[1] == 0:
+                continue
+            rN, rS, rSS = tn[:, None] - cN, ts[:, None] - cS, tss[:, None] - cSS
+            gain = parent[:, None] - _sse(cN, cS, cSS) - _sse(rN, rS, rSS)
+            gain = np.where((cN >= 1) & (rN >= 1), gain, -np.inf)
+            p = np.argmax(gain, axis=1)
+            g = gain[np.arange(width), p]
+            better = g > best_gain + 1e-15
+            if better.any():
+                best_gain[better] = g[better]
+                best_feat[better] = j
+                if order is None:
+                    rank = np.tile(np.arange(k), (width, 1))
+                else:
+                    rank = np.empty_like(order)
+                    np.put_along_axis(rank, order, np.arange(k)[None, :].repeat(width, 0), 1)
+                left = np.zeros((width, kmax), dtype=bool)
+                left[:, :k] = rank <= p[:, None]
+                best_left[better] = left[better]
+        splitting = best_feat >= 0
+        if not splitting.any():
+            where[live] = -1
+            break
+        new_ids: list[int] = []
+        child_of = {}
+        for q in np.flatnonzero(splitting):
+            j = int(best_feat[q])
+            codes = np.flatnonzero(best_left[q, : widths[j]])
+            node = nodes[node_id[q]]
+            node["f"] = j
+            if j in data.categorical:
+                node["c"] = [data.categorical[j][c] for c in codes]
+            else:
+                node["t"] = float(data.splits[j][codes.max()])
+            node["l"], node["r"] = len(nodes), len(nodes) + 1
+            nodes.extend([{"p": 0.0}, {"p": 0.0}])
+            child_of[q] = (len(new_ids), len(new_ids) + 1)
+            new_ids.extend([node["l"], node["r"]])
+        live_idx = np.flatnonzero(live)
+        feat = best_feat[pos]
+        goes = np.zeros(len(live_idx), dtype=bool)
+        has = feat >= 0
+        goes[has] = best_left[pos[has], cells[live_idx[has], feat[has]]]
+        new_where = np.full(m, -1)
+        for q, (lq, rq) in child_of.items():
+            mine = pos == q
+            new_where[live_idx[mine & goes]] = lq
+            new_where[live_idx[mine & ~goes]] = rq
+        cn = np.bincount(new_where[new_where >= 0], weights=n[new_where >= 0], minlength=len(new_ids))
+        cs = np.bincount(new_where[new_where >= 0], weights=s[new_where >= 0], minlength=len(new_ids))
+        child_value = cs / np.where(cn > 0, cn, 1)
+        for i, nid in enumerate(new_ids):
+            nodes[nid]["p"] = float(child_value[i])
+        placed = new_where >= 0
+        value[placed] = child_value[new_where[placed]]
+        where = new_where
+        node_id = new_ids
+    return nodes, value
+
+
 def fit_boosted(X: np.ndarray, y: np.ndarray, categorical: dict, depth: int, rounds: int, step: float) -> dict:
+    """Boosted trees on squared loss; rows with equal features are fitted as one cell."""
     data = Binned(X, categorical)
+    cells, inverse = np.unique(data.bins, axis=0, return_inverse=True)
+    inverse = inverse.reshape(-1)
+    n = np.bincount(inverse, minlength=len(cells)).astype(float)
+    sy = np.bincount(inverse, weights=y, minlength=len(cells))
+    syy = np.bincount(inverse, weights=y * y, minlength=len(cells))
     trees, weights = [], []
-    f = np.zeros(len(y))
+    f = np.zeros(len(cells))
     for m in range(rounds):
-        target = y if m == 0 else 2.0 * (y - f)
-        tree = fit_tree(data, X, target, depth)
+        if m == 0:
+            s, ss = sy, syy
+        else:
+            s = 2.0 * (sy - n * f)
+            ss = 4.0 * (syy - 2.0 * f * sy + n * f * f)
+        tree, value = _grow_level_wise(data, cells, n, s, ss, depth)
         w = 1.0 if m == 0 else step
-        f = f + w * predict_tree(tree, X)
+        f = f + w * value
         trees.append(tree)
         weights.append(w)
     return {
@@ -282,9 +333,10 @@ def fit_site_models(
     rows = with_folds(keyed_split(complete_rows(archive, settings), ARCHIVE_KEYS, settings), ARCHIVE_KEYS, settings)
     cols = ["site_id", *settings.features, settings.label, "is_train", "fold"]
     spark = archive.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # A fixed partition count: adaptive execution would otherwise merge the small
-    # shuffle output into one task and fit every site one after another.
+    # shuffle output into one task and fit every site one after another.  Several
+    # tasks per core even out sites of different sizes.
     spread = rows.select(*cols).repartition(tasks, "site_id")
     return spread.groupBy("site_id").applyInPandas(_site_fitter(settings, min_train, min_test), REPORT_SCHEMA)
 
