@@ -12,6 +12,7 @@ and reused by the jobs that score with it.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from thermocast.sources.csv import read_typed_csv, write_csv
 from thermocast.sources.tables import FEATURE_FILE_SCHEMA, read_table, table_path
 
 S = DEFAULT_SETTINGS
+log = logging.getLogger(__name__)
 ARCHIVE_KEYS = split.ARCHIVE_KEYS
 
 
@@ -228,7 +230,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys, the three features packed in schema order (``f0..f2``) and the label."""
     a = _archive(spark, tables_dir)
     assembled, cols = features.assemble_features(a, S.label, ("site_id", "bucket_date"))
-    features.count_incomplete(a, cols)
+    log.info("archive rows left out for a missing feature: %d", features.count_incomplete(a, cols))
     return assembled
 
 

@@ -13,12 +13,14 @@ from pyspark.sql import types as T
 
 from thermocast.operators.split import keyed_split, with_folds
 from thermocast.plans.model import FittedModel, fit_model, load_model, predict, save_model
-from thermocast.session import path_exists
+from thermocast.session import join_path, path_exists
 from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
 from thermocast.sources.csv import read_typed_csv, write_csv
 
 log = logging.getLogger(__name__)
 
+REPORT_DIR = "training_report"
+
 
 @dataclass
 class TrainingRun:
@@ -77,7 +79,8 @@ def train_and_score(
     ``features`` holds the key columns, the model features and the label.  The
     model folder is checked before the fit, so an existing path fails fast.
     Hold-out predictions (input columns plus the scaled ``prediction``) are
-    written as headed CSV and returned as read back from it.
+    written as headed CSV and returned as read back from it.  The number of
+    rows left out for missing values is logged and stored beside the model.
     """
     if not overwrite and path_exists(spark, model_path):
         raise FileExistsError(f"model path already exists: {model_path}")
@@ -85,6 +88,8 @@ def train_and_score(
     log.info("training rows left out for missing values: %d", left_out)
     fitted = fit_model(rows.where("is_train"), settings, "fold", parallelism)
     save_model(spark, fitted, model_path, overwrite=overwrite)
+    report = spark.createDataFrame([(left_out,)], "rows_left_out_for_nulls long")
+    report.write.mode("overwrite" if overwrite else "errorifexists").parquet(join_path(model_path, REPORT_DIR))
     out_cols = [c for c in features.columns]
     holdout = predict(fitted, rows.where(~F.col("is_train"))).select(*out_cols, "prediction")
     write_csv(holdout, predictions_path, mode="overwrite" if overwrite else "errorifexists")

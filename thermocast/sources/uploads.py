@@ -166,7 +166,8 @@ def duplicate_uploads(lines: DataFrame) -> DataFrame:
     pairs = prints.join(originals, ["n", "h1", "h2"]).where(F.col("file_id") != F.col("original_file_id"))
     pairs = pairs.select("file_id", "original_file_id", "n")
     copy_lines = lines.join(pairs, "file_id").select("file_id", "original_file_id", "n", "line_no", "line")
-    orig_lines = lines.select(
+    originals_needed = pairs.select(F.col("original_file_id").alias("file_id")).distinct()
+    orig_lines = lines.join(originals_needed, "file_id", "left_semi").select(
         F.col("file_id").alias("original_file_id"), "line_no", F.col("line").alias("orig_line")
     )
     matched = copy_lines.join(orig_lines, ["original_file_id", "line_no"]).where(
