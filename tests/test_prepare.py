@@ -10,6 +10,8 @@ from thermocast.plans.prepare import prepare_feature_file
 from thermocast.sources.csv import read_typed_csv
 from thermocast.sources.tables import READING_FILE_SCHEMA
 
+# Made-up readings for the test: every part-of-day edge, a Monday and a Sunday,
+# a skipped null, missing energy, both scaling bounds and values beyond them.
 GOLDEN = """Timestamp,Outdoor Temp,Indoor Temp,Energy Consumption
 2018-04-16T00:00,0.0,22.0,1.0
 2018-04-16T05:59,4.0,24.0,3.0

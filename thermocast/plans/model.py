@@ -221,6 +221,3 @@ def training_curve(
     schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("train_rmse", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
-
-def scaled_prediction_columns(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("prediction", F.col("prediction").cast("double"))
