@@ -30,7 +30,7 @@ def test_backfill_resumes_without_gaps_or_duplicates(spark, readings, expected,
     assert 0 < partial < len(expected)
     # an unfinished month: its folder exists but it is not recorded as done
     done = KeyedChangeLog(spark, table, incremental.BUCKET_KEYS).applied()
-    assert len(done) == 4  # the quarantine step and three months
+    assert len(done) == 5  # quarantine, staging and three months
     final = incremental.monthly_backfill(spark, readings, table, quarantine)
     assert _rows(final) == expected
     again = incremental.monthly_backfill(spark, readings, table, quarantine)

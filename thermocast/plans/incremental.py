@@ -16,7 +16,8 @@ from the state before that day and writes the same rows: reruns are safe.
 
 ``monthly_backfill`` builds the same table month by month of measurement
 date, recording each finished month, so a stopped backfill resumes at the
-first unfinished month without gaps or duplicates.
+first unfinished month without gaps or duplicates.  It reads the readings
+once, staging them by month, instead of once per month.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from thermocast.functions.timeparts import iso_weekday
 from thermocast.operators.readings import valid_readings
 from thermocast.plans.change_log import BATCH, KeyedChangeLog
 from thermocast.plans.prepare import quarantine_rows
-from thermocast.session import join_path
+from thermocast.session import join_path, list_subfolders
 from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
 
 BUCKET_KEYS = ("site_id", "date", "day_period")
@@ -44,6 +45,11 @@ def _day_id(col) -> F.Column:
     return F.date_format(col, "yyyyMMdd").cast("long")
 
 
+def _day_start(day: int) -> str:
+    text = str(day)
+    return f"{text[:4]}-{text[4:6]}-{text[6:8]} 00:00:00"
+
+
 def _batch_stats(rows: DataFrame, settings: ModelSettings) -> DataFrame:
     """Per bucket and arrival day: counts and sums of the non-null temperatures."""
     valid = valid_readings(rows, settings).withColumn(BATCH, _day_id(F.to_date("received_at")))
@@ -89,7 +95,10 @@ def apply_days(
     """Merge the readings that arrived on ``days`` into the table, one batch per day."""
     first, last = min(days), max(days)
     arrival = _day_id(F.to_date("received_at"))
-    rows = readings.where(arrival.between(first, last))
+    # A plain range on received_at, which Parquet can answer from row-group statistics.
+    start = F.lit(_day_start(first)).cast("timestamp_ntz")
+    end = F.date_add(F.lit(_day_start(last)).cast("timestamp_ntz").cast("date"), 1).cast("timestamp_ntz")
+    rows = readings.where((F.col("received_at") >= start) & (F.col("received_at") < end))
     quarantine_rows(rows.withColumn(BATCH, arrival), ("reading_id", "received_at", BATCH)).write.mode(
         "overwrite"
     ).parquet(join_path(quarantine_path, f"commit={first}"))
@@ -141,6 +150,9 @@ def _month_id(col) -> F.Column:
     return F.date_format(col, "yyyyMM").cast("long")
 
 
+STAGED = 1  # marker id of the staging step (quarantine is 0, months are yyyyMM)
+
+
 def monthly_backfill(
     spark: SparkSession,
     readings: DataFrame,
@@ -151,25 +163,33 @@ def monthly_backfill(
 ) -> DataFrame:
     """Build the per-site feature table one measurement month at a time, oldest first.
 
-    Each month is one commit into its own partition ``month=yyyyMM`` and is then
-    recorded as finished; a rerun skips finished months and redoes an
-    unfinished one from scratch (its partition is overwritten).  A month's
-    readings are selected with a prefix test on the time text, which Parquet
-    can answer from row-group statistics.  Returns the table read back.
+    The readings are read once: rows with a usable time are staged in a table
+    partitioned by measurement month (only the columns the means need), and
+    unusable rows go to the quarantine.  Each month is then one commit that
+    reads only its own staged partition, writes ``month=yyyyMM`` of the table
+    and is recorded as finished; a rerun skips finished months and redoes an
+    unfinished one from scratch (its folder is overwritten).  Returns the
+    table read back.
     """
     log = KeyedChangeLog(spark, table_path, BUCKET_KEYS)
     done = log.applied()
+    staging = join_path(table_path, "staging")
     if 0 not in done:
         quarantine_rows(readings, ("reading_id", "received_at")).write.mode("overwrite").parquet(quarantine_path)
         log.mark_applied([0], 0)
-    valid = valid_readings(readings, settings)
-    months = sorted(int(r["m"]) for r in valid.select(_month_id("ts").alias("m")).distinct().collect())
+    if STAGED not in done:
+        valid = valid_readings(readings, settings)
+        staged = valid.select(
+            "site_id", "ts_text", "outdoor_temp", "indoor_temp", "energy", _month_id("ts").alias("month")
+        )
+        staged.write.mode("overwrite").partitionBy("month").parquet(staging)
+        log.mark_applied([STAGED], STAGED)
+    months = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, staging) if name.startswith("month="))
     todo = [m for m in months if m not in done]
     if max_months is not None:
         todo = todo[:max_months]
     for m in todo:
-        prefix = f"{m // 100:04d}-{m % 100:02d}"
-        month_rows = readings.where(F.col("ts_text").startswith(prefix))
+        month_rows = spark.read.parquet(join_path(staging, f"month={m}"))
         features = scaled_bucket_means(month_rows, ("site_id",), settings)
         features.write.mode("overwrite").parquet(join_path(table_path, "months", f"month={m}"))
         log.mark_applied([m], m)

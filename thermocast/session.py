@@ -71,3 +71,13 @@ def content_fingerprint(spark: SparkSession, path: str) -> str:
     while files.hasNext():
         latest = max(latest, int(files.next().getModificationTime()))
     return f"{int(summary.getLength())}:{int(summary.getFileCount())}:{latest}"
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
