@@ -72,3 +72,14 @@ def test_predictions_ignore_other_columns(spark, run):
     a = predict(run.fitted, base).first()["prediction"]
     b = predict(run.fitted, base.withColumn("site_id", F.lit(99))).first()["prediction"]
     assert a == b
+
+
+def test_concurrent_tuning_equals_stock_cross_validator(spark, small_tables):
+    from thermocast.operators.split import training_rows, with_folds
+    from thermocast.plans.model import cross_validated_pipeline, fit_model
+
+    settings = ModelSettings(depth_grid=(1, 2), rounds_grid=(2, 4))
+    train = with_folds(training_rows(spark.read.parquet(f"{small_tables}/feature_archive.parquet")))
+    ours = fit_model(train, settings)
+    stock = cross_validated_pipeline(settings).fit(train).stages[2]
+    assert [c[2] for c in ours.candidates] == pytest.approx(stock.avgMetrics, rel=1e-12)

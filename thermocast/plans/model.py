@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,6 +88,34 @@ def feature_pipeline(settings: ModelSettings = DEFAULT_SETTINGS) -> Pipeline:
     return Pipeline(stages=[assembler(settings.features), indexer(settings)])
 
 
+def cross_validated_pipeline(
+    settings: ModelSettings = DEFAULT_SETTINGS, fold_col: str = "fold", parallelism: int = 4
+) -> Pipeline:
+    """The same model as one stock Spark ML pipeline: assembler, indexer and a ``CrossValidator``.
+
+    Tuning runs fold after fold (candidates of a fold in parallel); ``fit_model``
+    gives the same candidate scores with all folds at once.
+    """
+    gbt = gbt_estimator(settings)
+    grid = (
+        ParamGridBuilder()
+        .addGrid(gbt.maxDepth, list(settings.depth_grid))
+        .addGrid(gbt.maxIter, list(settings.rounds_grid))
+        .build()
+    )
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol=settings.label, predictionCol="prediction")
+    cv = CrossValidator(
+        estimator=gbt,
+        estimatorParamMaps=grid,
+        evaluator=evaluator,
+        numFolds=settings.num_folds,
+        foldCol=fold_col,
+        seed=settings.split_seed,
+        parallelism=parallelism,
+    )
+    return Pipeline(stages=[assembler(settings.features), indexer(settings), cv])
+
+
 def candidate_grid(settings: ModelSettings = DEFAULT_SETTINGS) -> list[tuple[int, int]]:
     """(depth, rounds) candidates in listing order: depth outer, rounds inner."""
     return [(d, r) for d in settings.depth_grid for r in settings.rounds_grid]
