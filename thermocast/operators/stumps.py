@@ -113,3 +113,57 @@ def boosted_stumps(
     """Prediction per distinct combination of ``features`` present in ``df``."""
     prediction = fit_boosted_stumps(df, features, label, rounds, step_size)
     return df.select(*features).distinct().select(*features, prediction.alias("prediction"))
+
+
+def boosted_stumps_sql(training_rows_sql: str, label: str = "norm_indoor", step_size: float = 0.1) -> str:
+    """DuckDB statement of two boosted stumps over ``week_day`` and ``day_period``.
+
+    ``training_rows_sql`` selects the training rows; the result has one row per
+    training row with its ``week_day``, ``day_period`` and ``prediction`` plus
+    every column of the input, so callers can pick the columns they report.
+    """
+    weight = 2.0 * step_size
+
+    def search(target: str, rows: str) -> str:
+        return f"""
+        SELECT c.f, c.thr,
+               coalesce(var_pop({target}) FILTER (WHERE x <= c.thr) * count(*) FILTER (WHERE x <= c.thr), 0)
+             + coalesce(var_pop({target}) FILTER (WHERE x > c.thr) * count(*) FILTER (WHERE x > c.thr), 0) AS sse,
+               avg({target}) FILTER (WHERE x <= c.thr) AS lm,
+               avg({target}) FILTER (WHERE x > c.thr) AS rm
+        FROM cand c JOIN (SELECT *, 0 AS f, week_day AS x FROM {rows}
+                          UNION ALL SELECT *, 1 AS f, day_period AS x FROM {rows}) r ON r.f = c.f
+        GROUP BY c.f, c.thr
+        ORDER BY sse, c.f, c.thr
+        LIMIT 1"""
+
+    return f"""
+WITH t AS ({training_rows_sql}),
+cand AS (
+  SELECT DISTINCT 0 AS f, CAST(week_day AS DOUBLE) AS thr FROM t WHERE week_day < (SELECT max(week_day) FROM t)
+  UNION ALL
+  SELECT DISTINCT 1, CAST(day_period AS DOUBLE) FROM t WHERE day_period < (SELECT max(day_period) FROM t)),
+b1 AS ({search(label, "t")}),
+t1 AS (
+  SELECT t.*, CASE WHEN (CASE b1.f WHEN 0 THEN t.week_day ELSE t.day_period END) <= b1.thr THEN b1.lm ELSE b1.rm END
+              AS f1
+  FROM t CROSS JOIN b1),
+t1r AS (SELECT *, {label} - f1 AS resid FROM t1),
+b2 AS ({search("resid", "t1r")})
+SELECT t1r.*, f1 + {weight!r} * CASE WHEN (CASE b2.f WHEN 0 THEN week_day ELSE day_period END) <= b2.thr
+                                     THEN b2.lm ELSE b2.rm END AS prediction
+FROM t1r CROSS JOIN b2
+"""
+
+
+_ARCHIVE_TRAINING_ROWS_SQL = """
+SELECT * FROM feature_archive
+WHERE norm_indoor IS NOT NULL AND norm_outdoor IS NOT NULL
+  AND CAST('0x' || substr(md5(concat_ws('|', '42', site_id, bucket_date, day_period)), 1, 8) AS BIGINT) % 100 < 70
+"""
+
+GBT_STUMPS_SQL = (
+    "SELECT DISTINCT week_day, day_period, prediction FROM ("
+    + boosted_stumps_sql(_ARCHIVE_TRAINING_ROWS_SQL)
+    + ")"
+)
