@@ -401,9 +401,11 @@ def prepare_and_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_feature_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-site feature table built one measurement month at a time, resumable."""
     run = new_run_dir(spark, "monthly_feature_backfill")
-    return incremental.monthly_backfill(
-        spark, _readings(spark, tables_dir), join_path(run, "features"), join_path(run, "quarantine")
-    )
+    table, quarantine = join_path(run, "features"), join_path(run, "quarantine")
+    rows = _readings(spark, tables_dir)
+    # Stop after a year of months, then resume: the second call starts at the first unfinished month.
+    incremental.monthly_backfill(spark, rows, table, quarantine, max_months=12)
+    return incremental.monthly_backfill(spark, rows, table, quarantine)
 
 
 def incremental_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
