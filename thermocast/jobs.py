@@ -335,6 +335,22 @@ def cross_validate_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_plan.candidates_frame(spark, trained_archive_model(spark, tables_dir).fitted)
 
 
+def model_tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out RMSE of each depth and rounds candidate on each fold, with its mean and spread.
+
+    Read back from beside the saved model.  A candidate that wins on the mean
+    but varies widely between folds is a fragile choice; this shows it.
+    """
+    path = trained_archive_model(spark, tables_dir).model_path
+    folds = spark.read.parquet(join_path(path, model_plan.FOLDS_DIR))
+    summary = folds.groupBy("max_depth", "max_iter").agg(
+        F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("rmse_spread")
+    )
+    return folds.join(summary, ["max_depth", "max_iter"]).select(
+        "max_depth", "max_iter", "fold", "rmse", "mean_rmse", "rmse_spread"
+    )
+
+
 def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out RMSE of the trained model in scaled units and degrees."""
     h = trained_archive_model(spark, tables_dir).holdout

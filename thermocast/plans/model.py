@@ -38,6 +38,7 @@ from thermocast.settings import DEFAULT_SETTINGS, SETTINGS_SCHEMA, ModelSettings
 PIPELINE_DIR = "pipeline"
 SETTINGS_DIR = "settings"
 TUNING_DIR = "tuning"
+FOLDS_DIR = "tuning_folds"
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -56,6 +57,7 @@ class FittedModel:
     pipeline: PipelineModel
     settings: ModelSettings
     candidates: list[tuple[int, int, float]] = field(default_factory=list)
+    fold_scores: list[tuple[int, int, int, float]] = field(default_factory=list)
 
     @property
     def best(self) -> tuple[int, int]:
@@ -166,7 +168,8 @@ def fit_model(
             data.unpersist()
         cached.unpersist()
     pipeline = PipelineModel(stages=[*prep.stages, best])
-    return FittedModel(pipeline, settings, candidates)
+    folds = [(d, r, k, float(sc)) for (k, d, r), sc in zip(jobs, scores)]
+    return FittedModel(pipeline, settings, candidates, folds)
 
 
 def candidates_frame(spark: SparkSession, fitted: FittedModel) -> DataFrame:
@@ -176,6 +179,21 @@ def candidates_frame(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
 
 
+FOLD_SCORE_SCHEMA = T.StructType(
+    [
+        T.StructField("max_depth", T.IntegerType()),
+        T.StructField("max_iter", T.IntegerType()),
+        T.StructField("fold", T.IntegerType()),
+        T.StructField("rmse", T.DoubleType()),
+    ]
+)
+
+
+def fold_scores_frame(spark: SparkSession, fitted: FittedModel) -> DataFrame:
+    """Held-out RMSE of every candidate on every fold."""
+    return spark.createDataFrame(fitted.fold_scores, FOLD_SCORE_SCHEMA)
+
+
 def save_model(spark: SparkSession, fitted: FittedModel, path: str, overwrite: bool = False) -> None:
     """Save the pipeline and its settings under ``path``; an existing path is refused unless ``overwrite``."""
     if not overwrite and path_exists(spark, path):
@@ -188,6 +206,8 @@ def save_model(spark: SparkSession, fitted: FittedModel, path: str, overwrite: b
     fitted.settings.to_frame(spark).coalesce(1).write.mode(mode).parquet(join_path(path, SETTINGS_DIR))
     if fitted.candidates:
         candidates_frame(spark, fitted).coalesce(1).write.mode(mode).parquet(join_path(path, TUNING_DIR))
+    if fitted.fold_scores:
+        fold_scores_frame(spark, fitted).coalesce(1).write.mode(mode).parquet(join_path(path, FOLDS_DIR))
 
 
 def load_settings(spark: SparkSession, path: str) -> ModelSettings:
@@ -203,7 +223,12 @@ def load_model(spark: SparkSession, path: str) -> FittedModel:
     if path_exists(spark, tuning):
         rows = spark.read.parquet(tuning).orderBy("max_depth", "max_iter").collect()
         candidates = [(int(r["max_depth"]), int(r["max_iter"]), float(r["mean_rmse"])) for r in rows]
-    return FittedModel(pipeline, load_settings(spark, path), candidates)
+    folds = []
+    fold_path = join_path(path, FOLDS_DIR)
+    if path_exists(spark, fold_path):
+        rows = spark.read.parquet(fold_path).orderBy("max_depth", "max_iter", "fold").collect()
+        folds = [(int(r["max_depth"]), int(r["max_iter"]), int(r["fold"]), float(r["rmse"])) for r in rows]
+    return FittedModel(pipeline, load_settings(spark, path), candidates, folds)
 
 
 def predict(fitted: FittedModel, features: DataFrame, keep_unseen: bool = False) -> DataFrame:
