@@ -490,3 +490,9 @@ def per_site_batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected.write.parquet(join_path(run, "rejected"))
     answers.write.parquet(join_path(run, "answers"))
     return spark.read.parquet(join_path(run, "answers"))
+
+
+def site_model_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's model as a table: weekday, part of day and outdoor range in degrees -> prediction."""
+    models = spark.read.parquet(site_models_path(spark, tables_dir))
+    return site_models.readable_lookup(site_models.compile_lookup(models))

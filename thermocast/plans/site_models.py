@@ -405,3 +405,26 @@ def score_with_site_models(
     )
     rejected = checked.where(F.col("reason").isNotNull()).select("request_id", "reason").unionByName(unscored)
     return answers, rejected
+
+
+def readable_lookup(lookup: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The compiled lookup in degrees: each row covers outdoor temperatures in (above, up_to].
+
+    A null bound is open; for a site whose outdoor slot is categorical both
+    bounds equal the one value the row covers.
+    """
+    lo, hi = settings.lower_bound, settings.upper_bound
+    i = F.col("interval")
+    cuts = F.col("cuts")
+    above = F.when(F.col("outdoor_categorical"), F.element_at(cuts, i + 1)).when(i > 0, F.element_at(cuts, i))
+    up_to = F.when(F.col("outdoor_categorical"), F.element_at(cuts, i + 1)).when(
+        i < F.size(cuts), F.element_at(cuts, i + 1)
+    )
+    return lookup.select(
+        "site_id",
+        "week_day",
+        "day_period",
+        unscale(above, lo, hi).alias("outdoor_above"),
+        unscale(up_to, lo, hi).alias("outdoor_up_to"),
+        unscale("prediction", lo, hi).alias("predicted_indoor_temp"),
+    )
