@@ -6,8 +6,9 @@ Each function takes a session and the folder holding ``readings``, ``sites``,
 write files (feature files, quarantines, models, answers) write into a fresh
 folder under the session's checkpoint folder and return what they wrote.
 
-The model trained on a folder's feature archive is trained once per session
-and reused by the jobs that score with it.
+``train_and_score`` and ``per_site_models`` always train; the jobs that score
+with their models reuse the latest run trained on the same input, found in
+this session or in the published index under the checkpoint folder.
 """
 
 from __future__ import annotations
