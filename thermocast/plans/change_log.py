@@ -12,8 +12,10 @@ commit.  The table's content is, per key, the row of the latest batch.  So:
   what makes recomputing a batch deterministic.
 
 Batch ids are increasing integers (for daily batches, ``yyyymmdd``).  Applied
-batches are recorded separately, once their rows are committed.  ``compact``
-folds the log into a snapshot so reads stay proportional to the table size.
+batches are recorded separately, once their rows are committed.  A key is
+rewritten only by batches that touch it (for bucket tables: its own day and
+the few days late rows arrive), so the log stays a small multiple of the
+table, and reading the latest row per key is one shuffle over it.
 """
 
 from __future__ import annotations
@@ -86,12 +88,3 @@ class KeyedChangeLog:
         latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc(), F.col(COMMIT).desc())
         out = changes.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
         return out.drop("_rank", BATCH, COMMIT)
-
-    def compact(self, snapshot_batch: int) -> None:
-        """Fold all batches up to ``snapshot_batch`` into one batch folder of that id."""
-        snap = self.current(before=snapshot_batch + 1)
-        if snap is None:
-            return
-        staged = join_path(self.path, f"compact-{snapshot_batch}")
-        snap.withColumn(BATCH, F.lit(int(snapshot_batch)).cast("long")).write.mode("overwrite").parquet(staged)
-        self.write_commit(self.spark.read.parquet(staged), snapshot_batch)
