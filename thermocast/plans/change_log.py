@@ -1,18 +1,18 @@
-"""A keyed table kept as a log of per-batch changes.
+"""A keyed table kept as a log of per-batch changes, written append-only.
 
 Each batch writes, for the keys it touched, their complete new rows tagged
-with its batch id; a commit of one or more batches is one folder
-``changes/commit=<first batch>``, replacing any earlier attempt of the same
-commit.  The table's content is, per key, the row of the latest batch.  So:
+with its batch id.  A commit of one or more batches is written as a new
+attempt folder ``changes/commit=<first batch>/attempt=<id>`` and then
+recorded, with its attempt id, among the applied batches.  Readers use only
+the latest recorded attempt of each commit, so:
 
 * a batch is merged by key: touched keys are inserted or replaced, the rest stay;
-* applying a batch again writes the same rows to the same folder, so a rerun
-  after a stop changes nothing;
+* applying a batch again writes an equal attempt and records it; a stopped
+  attempt that was never recorded is simply never read, and nothing is deleted;
 * the state before batch ``n`` stays readable (``current(before=n)``), which is
   what makes recomputing a batch deterministic.
 
-Batch ids are increasing integers (for daily batches, ``yyyymmdd``).  Applied
-batches are recorded separately, once their rows are committed.  A key is
+Batch ids are increasing integers (for daily batches, ``yyyymmdd``).  A key is
 rewritten only by batches that touch it (for bucket tables: its own day and
 the few days late rows arrive), so the log stays a small multiple of the
 table, and reading the latest row per key is one shuffle over it.
@@ -20,6 +20,8 @@ table, and reading the latest row per key is one shuffle over it.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +32,25 @@ from thermocast.session import join_path, path_exists
 
 BATCH = "batch"
 COMMIT = "commit"
+ATTEMPT = "attempt"
+
+MARK_SCHEMA = T.StructType(
+    [
+        T.StructField(BATCH, T.LongType()),
+        T.StructField(COMMIT, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+        T.StructField("marked_at", T.DoubleType()),
+    ]
+)
+
+
+def new_attempt() -> str:
+    """A fresh attempt id; the leading letter keeps it a string in partition discovery."""
+    return "a" + uuid.uuid4().hex
+
+
+def attempt_path(base: str, commit: int, attempt: str) -> str:
+    return join_path(base, f"{COMMIT}={int(commit)}", f"{ATTEMPT}={attempt}")
 
 
 class KeyedChangeLog:
@@ -46,45 +67,59 @@ class KeyedChangeLog:
     def applied_path(self) -> str:
         return join_path(self.path, "applied")
 
-    def write_commit(self, rows: DataFrame, commit: int) -> None:
-        """Write rows carrying a ``batch`` column as commit ``commit``, replacing an earlier attempt.
-
-        A commit may hold several batches; it is one folder, so its cost does
-        not grow with the number of batches in it.  Reruns of a failed commit
-        start at the same first batch and so reuse (overwrite) its folder.
-        """
-        rows.write.mode("overwrite").parquet(join_path(self.changes_path, f"{COMMIT}={int(commit)}"))
+    def write_commit(self, rows: DataFrame, commit: int, attempt: str | None = None) -> str:
+        """Write rows carrying a ``batch`` column as a new attempt of commit ``commit``; returns the attempt id."""
+        attempt = attempt or new_attempt()
+        rows.write.mode("errorifexists").parquet(attempt_path(self.changes_path, commit, attempt))
+        return attempt
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.write_commit(rows.withColumn(BATCH, F.lit(int(batch)).cast("long")), batch)
+    def write_batch(self, rows: DataFrame, batch: int) -> str:
+        return self.write_commit(rows.withColumn(BATCH, F.lit(int(batch)).cast("long")), batch)
 
-    def mark_applied(self, batches: Iterable[int], commit: int | None = None) -> None:
+    def mark_applied(self, batches: Iterable[int], commit: int, attempt: str) -> None:
+        """Record that ``attempt`` of ``commit`` holds ``batches``; only recorded attempts are read."""
         ids = sorted({int(b) for b in batches})
         if not ids:
             return
-        schema = T.StructType([T.StructField(BATCH, T.LongType())])
-        marks = self.spark.createDataFrame([(b,) for b in ids], schema).coalesce(1)
-        tag = ids[0] if commit is None else int(commit)
-        marks.write.mode("overwrite").parquet(join_path(self.applied_path, f"{COMMIT}={tag}"))
+        now = time.time()
+        marks = self.spark.createDataFrame([(b, int(commit), attempt, now) for b in ids], MARK_SCHEMA).coalesce(1)
+        marks.write.mode("errorifexists").parquet(join_path(self.applied_path, new_attempt()))
 
-    def applied(self) -> set[int]:
+    def _marks(self) -> DataFrame | None:
         if not path_exists(self.spark, self.applied_path):
+            return None
+        return self.spark.read.schema(MARK_SCHEMA).option("recursiveFileLookup", "true").parquet(self.applied_path)
+
+    def applied(self) -> set[int]:
+        marks = self._marks()
+        if marks is None:
             return set()
-        rows = self.spark.read.parquet(self.applied_path).select(BATCH).distinct().collect()
-        return {int(r[BATCH]) for r in rows}
+        return {int(r[BATCH]) for r in marks.select(BATCH).distinct().collect()}
+
+    def committed_attempts(self) -> DataFrame | None:
+        """The latest recorded attempt of every commit: (commit, attempt)."""
+        marks = self._marks()
+        if marks is None:
+            return None
+        latest = marks.groupBy(COMMIT).agg(F.max_by(ATTEMPT, "marked_at").alias(ATTEMPT))
+        return latest
 
-    def _changes(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.changes_path):
+    def read_committed(self, base: str) -> DataFrame | None:
+        """Rows under ``base/commit=*/attempt=*`` that belong to recorded attempts."""
+        attempts = self.committed_attempts()
+        if attempts is None or not path_exists(self.spark, base):
             return None
-        return self.spark.read.option("basePath", self.changes_path).parquet(self.changes_path)
+        rows = self.spark.read.option("basePath", base).parquet(base)
+        rows = rows.withColumn(COMMIT, F.col(COMMIT).cast("long")).withColumn(ATTEMPT, F.col(ATTEMPT).cast("string"))
+        return rows.join(attempts, [COMMIT, ATTEMPT], "left_semi")
 
-    def current(self, before: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+    def current(self, before: int | None = None) -> DataFrame | None:
         """Per key, the row of the latest batch (below ``before`` when given); None if empty."""
-        changes = self._changes()
+        changes = self.read_committed(self.changes_path)
         if changes is None:
             return None
         if before is not None:
             changes = changes.where(F.col(BATCH) < F.lit(int(before)))
         latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc(), F.col(COMMIT).desc())
         out = changes.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-        return out.drop("_rank", BATCH, COMMIT)
+        return out.drop("_rank", BATCH, COMMIT, ATTEMPT)

@@ -31,7 +31,7 @@ from thermocast.functions.scaling import scale
 from thermocast.operators.buckets import scaled_bucket_means
 from thermocast.functions.timeparts import iso_weekday
 from thermocast.operators.readings import valid_readings
-from thermocast.plans.change_log import BATCH, KeyedChangeLog
+from thermocast.plans.change_log import BATCH, KeyedChangeLog, attempt_path, new_attempt
 from thermocast.plans.prepare import quarantine_rows
 from thermocast.session import join_path, list_subfolders
 from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
@@ -99,9 +99,10 @@ def apply_days(
     start = F.lit(_day_start(first)).cast("timestamp_ntz")
     end = F.date_add(F.lit(_day_start(last)).cast("timestamp_ntz").cast("date"), 1).cast("timestamp_ntz")
     rows = readings.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    attempt = new_attempt()
     quarantine_rows(rows.withColumn(BATCH, arrival), ("reading_id", "received_at", BATCH)).write.mode(
-        "overwrite"
-    ).parquet(join_path(quarantine_path, f"commit={first}"))
+        "errorifexists"
+    ).parquet(attempt_path(quarantine_path, first, attempt))
     stats = _batch_stats(rows, settings)
     before = log.current(before=first)
     if before is not None:
@@ -113,8 +114,8 @@ def apply_days(
     cumulative = stats.select(
         *BUCKET_KEYS, BATCH, *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(c) for c in STAT_COLUMNS]
     ).where(F.col(BATCH) > 0)
-    log.write_commit(_with_means(cumulative, settings).select(*FEATURE_COLUMNS, *STAT_COLUMNS, BATCH), first)
-    log.mark_applied(days, first)
+    log.write_commit(_with_means(cumulative, settings).select(*FEATURE_COLUMNS, *STAT_COLUMNS, BATCH), first, attempt)
+    log.mark_applied(days, first, attempt)
 
 
 def apply_daily_batches(
@@ -173,30 +174,38 @@ def monthly_backfill(
     """
     log = KeyedChangeLog(spark, table_path, BUCKET_KEYS)
     done = log.applied()
-    staging = join_path(table_path, "staging")
     if 0 not in done:
-        quarantine_rows(readings, ("reading_id", "received_at")).write.mode("overwrite").parquet(quarantine_path)
-        log.mark_applied([0], 0)
+        attempt = new_attempt()
+        quarantine_rows(readings, ("reading_id", "received_at")).write.mode("errorifexists").parquet(
+            attempt_path(quarantine_path, 0, attempt)
+        )
+        log.mark_applied([0], 0, attempt)
     if STAGED not in done:
+        attempt = new_attempt()
         valid = valid_readings(readings, settings)
         staged = valid.select(
             "site_id", "ts_text", "outdoor_temp", "indoor_temp", "energy", _month_id("ts").alias("month")
         )
-        staged.write.mode("overwrite").partitionBy("month").parquet(staging)
-        log.mark_applied([STAGED], STAGED)
+        staged.write.mode("errorifexists").partitionBy("month").parquet(
+            attempt_path(join_path(table_path, "staging"), STAGED, attempt)
+        )
+        log.mark_applied([STAGED], STAGED, attempt)
+    attempts = {int(r["commit"]): r["attempt"] for r in log.committed_attempts().collect()}
+    staging = attempt_path(join_path(table_path, "staging"), STAGED, attempts[STAGED])
     months = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, staging) if name.startswith("month="))
     todo = [m for m in months if m not in done]
     if max_months is not None:
         todo = todo[:max_months]
     for m in todo:
+        attempt = new_attempt()
         month_rows = spark.read.parquet(join_path(staging, f"month={m}"))
         features = scaled_bucket_means(month_rows, ("site_id",), settings)
-        features.write.mode("overwrite").parquet(join_path(table_path, "months", f"month={m}"))
-        log.mark_applied([m], m)
+        features.write.mode("errorifexists").parquet(attempt_path(join_path(table_path, "months"), m, attempt))
+        log.mark_applied([m], m, attempt)
     return backfilled_table(spark, table_path)
 
 
 def backfilled_table(spark: SparkSession, table_path: str) -> DataFrame:
-    months = join_path(table_path, "months")
-    return spark.read.option("basePath", months).parquet(months).select(*FEATURE_COLUMNS)
-
+    """The backfilled table: the recorded attempt of every finished month."""
+    log = KeyedChangeLog(spark, table_path, BUCKET_KEYS)
+    return log.read_committed(join_path(table_path, "months")).select(*FEATURE_COLUMNS)
