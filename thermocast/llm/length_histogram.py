@@ -27,6 +27,7 @@ def document_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         table = word_ids(tokenizer_path)
         for batch in batches:
             yield pd.DataFrame({"n_tokens": [len(table.encode(text)) // 4 for text in batch["text"]]})
+        table.clear()
 
     return docs.select("text").mapInPandas(run, "n_tokens long")
 

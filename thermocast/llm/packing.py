@@ -51,6 +51,7 @@ def _encode(tokenizer_path: str, end_id: int):
                 yield pd.DataFrame(
                     {"doc_id": docs["doc_id"], "queue": docs["queue"], "block": block, "block_start": starts, "doc_tokens": [len(x) // 4 for x in ids], "ids": ids}
                 )
+        table.clear()  # the process may go on with other tasks, which need the memory
 
     return run
 

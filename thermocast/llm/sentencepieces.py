@@ -22,7 +22,7 @@ MARK = "▁"
 #: A run of marks with the word behind it, or the run that ends a text.
 MARKED_WORD = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+$")
 #: Words kept in a task's table before it is started afresh.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 150_000
 #: Characters of text whose results leave a task together.
 CHARS_AT_ONCE = 4_000_000
 
@@ -84,5 +84,6 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
             for _, rows in batch.groupby(group, sort=False):
                 found = [table.encode(text) for text in rows["text"]]
                 yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "token_ids": [x[0] for x in found], "decoded": [x[1] for x in found]})
+        table.clear()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, ENCODED)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 #: Two rounds give symbols that, with their neighbours, span six or seven words.
 ROUNDS = 2
 #: Texts are taken together up to so many characters.
-CHARS_AT_ONCE = 3_000_000
+CHARS_AT_ONCE = 1_500_000
 #: An odd number, so that its powers can be divided out again modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -(1 << 63)

@@ -23,7 +23,7 @@ END_OF_WORD = "</w>"
 #: Letters, digits and signs whose normal form and lower case do not depend on their neighbours.
 PLAIN_WORD = regex.compile(r"[\x21-\x7E¡-¬®-įı-ňŊ-ž]+")
 #: Words kept in a task's table before it is started afresh.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 150_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
