@@ -27,7 +27,7 @@ CHARS_AT_ONCE = 1 << 20
 @lru_cache(maxsize=1)
 def _folded() -> np.ndarray:
     """Code point -> its lower-case letter, or a space for anything but a letter."""
-    return np.array([ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(0x110000)], dtype=np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(0x110000)), dtype=np.uint32, count=0x110000)
 
 
 def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
@@ -110,4 +110,5 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang", "score"])
 
-    return docs.withColumn("language", F.pandas_udf(predict, "lang string, score double")("text"))
+    # Marked so, the function runs once for each text, even if a filter looks at its result too.
+    return docs.withColumn("language", F.pandas_udf(predict, "lang string, score double").asNondeterministic()("text"))

@@ -45,7 +45,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """2**bits powers of the base and of its inverse."""
     both = []
@@ -60,7 +60,7 @@ class Spans:
     """Hashes of any span of a sequence, from its sums up to each place."""
 
     def __init__(self, values: np.ndarray) -> None:
-        self.up, self.down = _powers(max(16, len(values).bit_length()))
+        self.up, self.down = _powers(max(CHARS_AT_ONCE, len(values)).bit_length())
         self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values * self.up[: len(values)], out=self.sums[1:])
 
@@ -254,6 +254,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, keep_layout: bool = False)
     doc, text_hash = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.hash("text")
     spans = repeated_spans(docs.select(doc.alias("doc"), text_hash.alias("text_hash"), "text"), window)
     spans = spans.groupBy(F.col("doc").alias("_repeats_doc"), F.col("text_hash").alias("_repeats_hash")).agg(F.collect_list(F.struct("start", "end")).alias("_repeats"))
-    without = F.pandas_udf(_without(keep_layout), "text string, n_words long, n_removed long")
+    # Marked so, the function runs once for each text, even if a filter looks at its result too.
+    without = F.pandas_udf(_without(keep_layout), "text string, n_words long, n_removed long").asNondeterministic()
     kept = docs.join(spans, (doc == F.col("_repeats_doc")) & (text_hash == F.col("_repeats_hash")), "left").withColumn("_kept", without("text", "_repeats"))
     return kept.withColumns({"text": F.col("_kept.text"), "repeats": F.struct("_kept.n_words", "_kept.n_removed")}).drop("_kept", "_repeats", "_repeats_doc", "_repeats_hash")
