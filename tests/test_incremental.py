@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from thermocast.operators.buckets import site_features
 from thermocast.plans import incremental
@@ -42,14 +43,31 @@ def test_daily_merges_equal_the_whole_table(spark, readings, expected, scratch):
     log = incremental.apply_daily_batches(spark, readings, table, quarantine, days_per_commit=200, max_commits=1)
     applied = log.applied()
     assert applied and len(_rows(incremental.feature_table(log))) < len(expected)
-    log = incremental.apply_daily_batches(spark, readings, table, quarantine, days_per_commit=300)
+    log = incremental.apply_daily_batches(spark, readings, table, quarantine, days_per_commit=300, closed_through=incremental.ALL_DAYS)
     assert _rows(incremental.feature_table(log)) == expected
 
 
 def test_reapplying_a_day_changes_nothing(spark, readings, expected, scratch):
     table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
-    log = incremental.apply_daily_batches(spark, readings, table, quarantine, days_per_commit=None)
+    log = incremental.apply_daily_batches(spark, readings, table, quarantine, days_per_commit=None, closed_through=incremental.ALL_DAYS)
     days = sorted(log.applied())
     before = _rows(incremental.feature_table(log))
     incremental.apply_days(spark, readings, log, quarantine, days[len(days) // 2 : len(days) // 2 + 5])
     assert _rows(incremental.feature_table(log)) == before == expected
+
+
+def test_backfill_takes_up_new_months_and_late_rows(spark, readings, expected, scratch):
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    for until in ("2023-03-10", "2023-04-20"):
+        part = readings.where(F.col("received_at") < F.lit(until).cast("timestamp_ntz"))
+        found = incremental.monthly_backfill(spark, part, table, quarantine)
+        assert _rows(found) == _rows(site_features(part).select(*incremental.FEATURE_COLUMNS))
+
+
+def test_a_day_is_merged_only_once_it_is_closed(spark, readings, scratch):
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    for until in ("2023-01-05 12:00:00", "2023-01-06 12:00:00"):
+        part = readings.where(F.col("received_at") < F.lit(until).cast("timestamp_ntz"))
+        log = incremental.apply_daily_batches(spark, part, table, quarantine, days_per_commit=None)
+    closed = readings.where(F.col("received_at") < F.lit("2023-01-06").cast("timestamp_ntz"))
+    assert _rows(incremental.feature_table(log)) == _rows(site_features(closed).select(*incremental.FEATURE_COLUMNS))

@@ -6,9 +6,9 @@ Each function takes a session and the folder holding ``readings``, ``sites``,
 write files (feature files, quarantines, models, answers) write into a fresh
 folder under the session's checkpoint folder and return what they wrote.
 
-``train_and_score`` and ``per_site_models`` always train; the jobs that score
-with their models reuse the latest run trained on the same input, found in
-this session or in the published index under the checkpoint folder.
+Jobs that train or tune always fit; the jobs that only score reuse the latest
+run of the same training code on the same input, found in this session or in
+the published index under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
 from thermocast.operators import archive, baselines, buckets, features, lateness, profiles, readings, requests, split, stumps
 from thermocast.plans import model as model_plan
-from thermocast.plans import incremental, prepare, published, scoring, site_models, training
+from thermocast.plans import incremental, prepare, published, scoring, training
 from thermocast.session import join_path, new_run_dir
 from thermocast.settings import DEFAULT_SETTINGS
 from thermocast.sources import uploads
@@ -151,7 +151,9 @@ def site_prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_site_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site features where each measurement counts once, however often delivered."""
     run = new_run_dir(spark, "clean_site_features")
-    deduped = readings.dedupe_readings(_readings(spark, tables_dir))
+    # Written once: the quarantine and the features both read it.
+    readings.dedupe_readings(_readings(spark, tables_dir)).write.parquet(join_path(run, "readings"))
+    deduped = spark.read.parquet(join_path(run, "readings"))
     return prepare.prepare_site_features(
         spark, deduped, join_path(run, "features"), join_path(run, "quarantine")
     ).features
@@ -293,22 +295,28 @@ def _train_archive_model(spark: SparkSession, tables_dir: str) -> training.Train
     result = training.train_and_score(
         spark, _archive(spark, tables_dir), ARCHIVE_KEYS, join_path(run, "model"), join_path(run, "holdout.csv")
     )
-    key = published.index_key(spark, "train_and_score", table_path(tables_dir, "feature_archive"), S)
+    key = _training_key(spark, tables_dir)
     published.publish(spark, key, result.record())
-    _TRAINED[(spark.sparkContext.applicationId, tables_dir)] = result
+    _TRAINED[(spark.sparkContext.applicationId, key)] = result
     return result
 
 
+def _training_key(spark: SparkSession, tables_dir: str) -> str:
+    """Changes with the archive's content, the settings and the code that trains."""
+    job = f"train_and_score-{published.code_version(model_plan, training, features, split)}"
+    return published.index_key(spark, job, table_path(tables_dir, "feature_archive"), S)
+
+
 def trained_archive_model(spark: SparkSession, tables_dir: str) -> training.TrainingRun:
     """The model ``train_and_score`` saved for this folder's archive, trained only if none exists.
 
     Looks in this session first, then in the published index under the
     checkpoint folder (another process may have trained it).
     """
-    memo = (spark.sparkContext.applicationId, tables_dir)
+    key = _training_key(spark, tables_dir)
+    memo = (spark.sparkContext.applicationId, key)
     if memo in _TRAINED:
         return _TRAINED[memo]
-    key = published.index_key(spark, "train_and_score", table_path(tables_dir, "feature_archive"), S)
     record = published.lookup(spark, key)
     if record is not None:
         _TRAINED[memo] = training.TrainingRun.from_record(spark, record)
@@ -333,7 +341,7 @@ def model_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_validate_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean 3-fold RMSE of each depth and rounds candidate; the best one is refitted."""
-    return model_plan.candidates_frame(spark, trained_archive_model(spark, tables_dir).fitted)
+    return model_plan.candidates_frame(spark, _train_archive_model(spark, tables_dir).fitted)
 
 
 def model_tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,22 +362,24 @@ def model_tuning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out RMSE of the trained model in scaled units and degrees."""
-    h = trained_archive_model(spark, tables_dir).holdout
+    run = trained_archive_model(spark, tables_dir)
+    h, used = run.holdout, model_plan.load_settings(spark, run.model_path)
     rmse = F.sqrt(F.avg((F.col("prediction") - F.col("norm_indoor")) ** 2))
     return h.agg(F.count(F.lit(1)).alias("rows"), rmse.alias("rmse_scaled")).withColumn(
-        "rmse_degrees", F.col("rmse_scaled") * F.lit(S.span)
+        "rmse_degrees", F.col("rmse_scaled") * F.lit(used.span)
     )
 
 
 def holdout_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out labels and predictions back in degrees."""
-    h = trained_archive_model(spark, tables_dir).holdout
+    run = trained_archive_model(spark, tables_dir)
+    h, used = run.holdout, model_plan.load_settings(spark, run.model_path)
     return h.select(
         "site_id",
         "bucket_date",
         "day_period",
-        unscale("norm_indoor").alias("indoor_temp"),
-        unscale("prediction").alias("predicted_indoor_temp"),
+        unscale("norm_indoor", used.lower_bound, used.upper_bound).alias("indoor_temp"),
+        unscale("prediction", used.lower_bound, used.upper_bound).alias("predicted_indoor_temp"),
     )
 
 
@@ -384,7 +394,7 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled predictions of the fitted model and of its saved-and-reloaded copy."""
-    fitted = trained_archive_model(spark, tables_dir).fitted
+    fitted = _train_archive_model(spark, tables_dir).fitted
     path = join_path(new_run_dir(spark, "model_save_load"), "model")
     model_plan.save_model(spark, fitted, path)
     loaded = model_plan.load_model(spark, path)
@@ -412,6 +422,18 @@ def prepare_and_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.holdout
 
 
+def train_from_feature_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings to the feature file, and a model from that file alone: random split, tuning, hold-out predictions."""
+    run = new_run_dir(spark, "train_from_feature_file")
+    prepared = prepare.prepare_feature_file(
+        spark, _readings(spark, tables_dir), join_path(run, "features.csv"), join_path(run, "quarantine")
+    )
+    result = training.train_on_random_split(
+        spark, prepared.features, join_path(run, "split"), join_path(run, "model"), join_path(run, "holdout.csv")
+    )
+    return result.holdout
+
+
 # ---------------------------------------------------------------- incremental tables
 
 
@@ -429,7 +451,7 @@ def incremental_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     """Daily arrival batches merged into the per-site feature table, late buckets restated.
 
     The history is caught up in commits of a year of arrival days; each day is
-    still merged as its own batch (see ``thermocast.plans.incremental``).
+    still merged as its own batch, and all of them are complete (see ``thermocast.plans.incremental``).
     """
     run = new_run_dir(spark, "incremental_feature_upsert")
     log = incremental.apply_daily_batches(
@@ -438,62 +460,6 @@ def incremental_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFram
         join_path(run, "features"),
         join_path(run, "quarantine"),
         days_per_commit=366,
+        closed_through=incremental.ALL_DAYS,
     )
     return incremental.feature_table(log)
-
-
-# ---------------------------------------------------------------- per-site models
-
-_SITE_MODELS: dict[tuple[str, str], str] = {}
-
-
-def _fit_site_models(spark: SparkSession, tables_dir: str) -> str:
-    path = join_path(new_run_dir(spark, "per_site_models"), "site_models")
-    site_models.fit_site_models(_archive(spark, tables_dir)).write.partitionBy("site_id").parquet(path)
-    key = published.index_key(spark, "per_site_models", table_path(tables_dir, "feature_archive"), S)
-    published.publish(spark, key, {"path": path})
-    _SITE_MODELS[(spark.sparkContext.applicationId, tables_dir)] = path
-    return path
-
-
-def site_models_path(spark: SparkSession, tables_dir: str) -> str:
-    """The per-site models of this folder (partitioned by ``site_id``), trained only if none exist."""
-    memo = (spark.sparkContext.applicationId, tables_dir)
-    if memo in _SITE_MODELS:
-        return _SITE_MODELS[memo]
-    key = published.index_key(spark, "per_site_models", table_path(tables_dir, "feature_archive"), S)
-    record = published.lookup(spark, key)
-    if record is None:
-        return _fit_site_models(spark, tables_dir)
-    _SITE_MODELS[memo] = record["path"]
-    return record["path"]
-
-
-def per_site_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One tuned model per site with enough rows; its hold-out RMSE against the site's own mean.
-
-    Always trains (each site's model saved under its ``site_id``) and publishes
-    the result for the per-site scoring job.
-    """
-    models = spark.read.parquet(_fit_site_models(spark, tables_dir))
-    return models.select("site_id", "train_rows", "test_rows", "rmse_scaled", "rmse_site_mean")
-
-
-def per_site_batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each valid request scored by its own site's model; the others written as rejected."""
-    run = new_run_dir(spark, "per_site_batch_predict")
-    lookup_path = join_path(run, "lookup")
-    models = spark.read.parquet(site_models_path(spark, tables_dir))
-    site_models.compile_lookup(models).write.parquet(lookup_path)
-    answers, rejected = site_models.score_with_site_models(
-        _requests(spark, tables_dir), spark.read.parquet(lookup_path)
-    )
-    rejected.write.parquet(join_path(run, "rejected"))
-    answers.write.parquet(join_path(run, "answers"))
-    return spark.read.parquet(join_path(run, "answers"))
-
-
-def site_model_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each site's model as a table: weekday, part of day and outdoor range in degrees -> prediction."""
-    models = spark.read.parquet(site_models_path(spark, tables_dir))
-    return site_models.readable_lookup(site_models.compile_lookup(models))

@@ -114,9 +114,11 @@ def cv_mean_baselines(archive: DataFrame, settings: ModelSettings = DEFAULT_SETT
     n, s = F.col("n"), F.col("s")
     st = st.withColumns(
         {
-            "g": (F.sum(s).over(whole) - F.sum(s).over(per_fold))
-            / (F.sum(n).over(whole) - F.sum(n).over(per_fold)),
-            "p": (F.sum(s).over(per_period) - s) / (F.sum(n).over(per_period) - n),
+            # Null where the other folds have no row to take a mean of.
+            "g": F.try_divide(
+                F.sum(s).over(whole) - F.sum(s).over(per_fold), F.sum(n).over(whole) - F.sum(n).over(per_fold)
+            ),
+            "p": F.try_divide(F.sum(s).over(per_period) - s, F.sum(n).over(per_period) - n),
         }
     )
     per_fold_err = st.groupBy("fold").agg(

@@ -16,8 +16,8 @@ from the state before that day and writes the same rows: reruns are safe.
 
 ``monthly_backfill`` builds the same table month by month of measurement
 date, recording each finished month, so a stopped backfill resumes at the
-first unfinished month without gaps or duplicates.  It reads the readings
-once, staging them by month, instead of once per month.
+first unfinished month without gaps or duplicates, and takes up months whose readings
+have changed since.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from thermocast.functions.scaling import scale
 from thermocast.operators.buckets import scaled_bucket_means
 from thermocast.functions.timeparts import iso_weekday
 from thermocast.operators.readings import valid_readings
-from thermocast.plans.change_log import BATCH, KeyedChangeLog, attempt_path, new_attempt
+from thermocast.plans.change_log import BATCH, COMMIT, KeyedChangeLog, attempt_path, new_attempt
 from thermocast.plans.prepare import quarantine_rows
-from thermocast.session import join_path, list_subfolders
+from thermocast.session import join_path
 from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
 
 BUCKET_KEYS = ("site_id", "date", "day_period")
@@ -74,14 +74,21 @@ def _with_means(stats: DataFrame, settings: ModelSettings) -> DataFrame:
     )
 
 
-def pending_days(spark: SparkSession, readings: DataFrame, log: KeyedChangeLog) -> list[int]:
-    """Arrival days (``yyyymmdd``) present in the readings and not yet applied, oldest first.
+#: Says that no more readings will arrive on any day present.
+ALL_DAYS = 99991231
 
+
+def pending_days(readings: DataFrame, log: KeyedChangeLog, closed_through: int | None = None) -> list[int]:
+    """Closed arrival days (``yyyymmdd``) present in the readings and not yet applied, oldest first.
+
+    The newest day may still receive readings, so it waits until a later one is
+    there or ``closed_through`` names it or a later day.
     Only the distinct days reach the driver: a list as long as the calendar span.
     """
     days = readings.select(_day_id(F.to_date("received_at")).alias("d")).distinct().collect()
-    done = log.applied()
-    return sorted(int(r["d"]) for r in days if int(r["d"]) not in done)
+    days, done = [int(r["d"]) for r in days], log.applied()
+    newest = max(days, default=0)
+    return sorted(d for d in days if d not in done and d <= (closed_through or newest - 1))
 
 
 def apply_days(
@@ -125,11 +132,15 @@ def apply_daily_batches(
     quarantine_path: str,
     days_per_commit: int | None = 1,
     max_commits: int | None = None,
+    closed_through: int | None = None,
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> KeyedChangeLog:
-    """Apply every pending arrival day, ``days_per_commit`` days per commit (None: all at once)."""
+    """Apply every pending closed day, ``days_per_commit`` days per commit (None: all at once).
+
+    The newest arrival day counts as open unless ``closed_through`` reaches it.
+    """
     log = KeyedChangeLog(spark, table_path, BUCKET_KEYS)
-    days = pending_days(spark, readings, log)
+    days = pending_days(readings, log, closed_through)
     step = days_per_commit or max(len(days), 1)
     chunks = [days[i : i + step] for i in range(0, len(days), step)]
     for n, chunk in enumerate(chunks):
@@ -152,6 +163,14 @@ def _month_id(col) -> F.Column:
 
 
 STAGED = 1  # marker id of the staging step (quarantine is 0, months are yyyyMM)
+CONTENT = "source_content"
+
+
+def _month_contents(usable: DataFrame) -> dict[int, str]:
+    """Row count and content hash of each measurement month; one row per month reaches the driver."""
+    hashed = F.xxhash64(*[c for c in usable.columns if c != "month"]).cast("decimal(38,0)")
+    rows = usable.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("h")).collect()
+    return {int(r["month"]): f"{r['n']}:{r['h']}" for r in rows}
 
 
 def monthly_backfill(
@@ -164,42 +183,37 @@ def monthly_backfill(
 ) -> DataFrame:
     """Build the per-site feature table one measurement month at a time, oldest first.
 
-    The readings are read once: rows with a usable time are staged in a table
-    partitioned by measurement month (only the columns the means need), and
-    unusable rows go to the quarantine.  Each month is then one commit that
-    reads only its own staged partition, writes ``month=yyyyMM`` of the table
-    and is recorded as finished; a rerun skips finished months and redoes an
-    unfinished one from scratch (its folder is overwritten).  Returns the
-    table read back.
+    A month is recorded as finished together with the content of its readings, so a
+    rerun takes up new months and those that late readings have changed, and skips
+    the rest.  The readings of these months are staged by month once; each month is
+    then one commit that reads only its own staged partition.  Unusable rows go to the
+    quarantine, which each run renews.  Returns the table read back.
     """
     log = KeyedChangeLog(spark, table_path, BUCKET_KEYS)
-    done = log.applied()
-    if 0 not in done:
-        attempt = new_attempt()
-        quarantine_rows(readings, ("reading_id", "received_at")).write.mode("errorifexists").parquet(
-            attempt_path(quarantine_path, 0, attempt)
-        )
-        log.mark_applied([0], 0, attempt)
-    if STAGED not in done:
+    attempt = new_attempt()
+    quarantine_rows(readings, ("reading_id", "received_at")).write.mode("errorifexists").parquet(
+        attempt_path(quarantine_path, 0, attempt)
+    )
+    log.mark_applied([0], 0, attempt)
+    usable = valid_readings(readings, settings).select(
+        "site_id", "ts_text", "outdoor_temp", "indoor_temp", "energy", _month_id("ts").alias("month")
+    )
+    contents = _month_contents(usable)
+    finished = log.read_committed(join_path(table_path, "months"))
+    done = {} if finished is None else {int(r[COMMIT]): r[CONTENT] for r in finished.select(COMMIT, CONTENT).distinct().collect()}
+    todo = sorted(m for m, content in contents.items() if done.get(m) != content)[:max_months]
+    if todo:
         attempt = new_attempt()
-        valid = valid_readings(readings, settings)
-        staged = valid.select(
-            "site_id", "ts_text", "outdoor_temp", "indoor_temp", "energy", _month_id("ts").alias("month")
-        )
-        staged.write.mode("errorifexists").partitionBy("month").parquet(
-            attempt_path(join_path(table_path, "staging"), STAGED, attempt)
-        )
+        staging = attempt_path(join_path(table_path, "staging"), STAGED, attempt)
+        # One task for each month, or more for a large one, so that files stay few.
+        usable.where(F.col("month").isin(todo)).hint("rebalance", F.col("month")).write.mode("errorifexists").partitionBy(
+            "month"
+        ).parquet(staging)
         log.mark_applied([STAGED], STAGED, attempt)
-    attempts = {int(r["commit"]): r["attempt"] for r in log.committed_attempts().collect()}
-    staging = attempt_path(join_path(table_path, "staging"), STAGED, attempts[STAGED])
-    months = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, staging) if name.startswith("month="))
-    todo = [m for m in months if m not in done]
-    if max_months is not None:
-        todo = todo[:max_months]
     for m in todo:
         attempt = new_attempt()
         month_rows = spark.read.parquet(join_path(staging, f"month={m}"))
-        features = scaled_bucket_means(month_rows, ("site_id",), settings)
+        features = scaled_bucket_means(month_rows, ("site_id",), settings).withColumn(CONTENT, F.lit(contents[m]))
         features.write.mode("errorifexists").parquet(attempt_path(join_path(table_path, "months"), m, attempt))
         log.mark_applied([m], m, attempt)
     return backfilled_table(spark, table_path)

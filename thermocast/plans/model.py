@@ -23,6 +23,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor
@@ -118,6 +119,10 @@ def cross_validated_pipeline(
     return Pipeline(stages=[assembler(settings.features), indexer(settings), cv])
 
 
+#: Tuning fits that run at the same time.
+PARALLEL_FITS = 6
+
+
 def candidate_grid(settings: ModelSettings = DEFAULT_SETTINGS) -> list[tuple[int, int]]:
     """(depth, rounds) candidates in listing order: depth outer, rounds inner."""
     return [(d, r) for d in settings.depth_grid for r in settings.rounds_grid]
@@ -133,8 +138,8 @@ def fit_model(
 
     ``train`` holds complete training rows with a ``fold`` column.  Every
     (fold, candidate) fit is an independent Spark ML job; they are submitted
-    together from a thread pool (``parallelism``, default all of them), so the
-    cluster works on all folds at once rather than one fold after another.
+    together from a thread pool (``parallelism`` at a time, ``PARALLEL_FITS`` by default), so the cluster
+    works on several at once; each holds its own binned copy of the training rows.
     The lowest mean RMSE wins, the earlier candidate on ties.  The transformed
     training rows are cached for the duration of the fit and released after.
     """
@@ -153,9 +158,10 @@ def fit_model(
             model = gbt_estimator(settings, maxDepth=depth, maxIter=rounds).fit(fit_rows)
             return evaluator.evaluate(model.transform(held))
 
+        spark_session = train.sparkSession
         jobs = [(k, d, r) for k in range(settings.num_folds) for d, r in grid]
-        with ThreadPoolExecutor(max_workers=parallelism or len(jobs)) as pool:
-            scores = list(pool.map(score, jobs))
+        with ThreadPoolExecutor(max_workers=parallelism or PARALLEL_FITS) as pool:
+            scores = list(pool.map(inheritable_thread_target(spark_session)(score), jobs))
         candidates = []
         for d, r in grid:
             per_fold = [s for (k, dd, rr), s in zip(jobs, scores) if (dd, rr) == (d, r)]

@@ -82,16 +82,64 @@ def train_and_score(
     written as headed CSV and returned as read back from it.  The number of
     rows left out for missing values is logged and stored beside the model.
     """
+    _refuse_existing(spark, model_path, overwrite)
+    rows, left_out = split_rows(features, keys, settings)
+    return _train_split(spark, rows, features.columns, left_out, model_path, predictions_path, settings, overwrite, parallelism)
+
+
+def train_on_random_split(
+    spark: SparkSession,
+    features: DataFrame,
+    split_path: str,
+    model_path: str,
+    predictions_path: str,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    overwrite: bool = False,
+    parallelism: int | None = None,
+) -> TrainingRun:
+    """Like ``train_and_score``, for features without keys: sides and folds are drawn at random by the seed.
+
+    Rows with a null or not-a-number in a feature or the label are left out.  The
+    split is written to ``split_path`` first, so every fit sees the same draw.
+    """
+    _refuse_existing(spark, model_path, overwrite)
+    usable = F.lit(True)
+    for c in (settings.label, *settings.features):
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    drawn = features.where(usable).select(
+        "*",
+        (F.rand(settings.split_seed) < settings.train_fraction).alias("is_train"),
+        F.floor(F.rand(settings.split_seed + 1) * settings.num_folds).cast("int").alias("fold"),
+    )
+    drawn.write.mode("overwrite" if overwrite else "errorifexists").parquet(split_path)
+    rows = spark.read.parquet(split_path)
+    left_out = features.count() - rows.count()
+    return _train_split(spark, rows, features.columns, left_out, model_path, predictions_path, settings, overwrite, parallelism)
+
+
+def _refuse_existing(spark: SparkSession, model_path: str, overwrite: bool) -> None:
     if not overwrite and path_exists(spark, model_path):
         raise FileExistsError(f"model path already exists: {model_path}")
-    rows, left_out = split_rows(features, keys, settings)
+
+
+def _train_split(
+    spark: SparkSession,
+    rows: DataFrame,
+    columns: Sequence[str],
+    left_out: int,
+    model_path: str,
+    predictions_path: str,
+    settings: ModelSettings,
+    overwrite: bool,
+    parallelism: int | None,
+) -> TrainingRun:
+    """Fits on the rows with ``is_train``, saves the model and its report, and scores the other rows."""
     log.info("training rows left out for missing values: %d", left_out)
     fitted = fit_model(rows.where("is_train"), settings, "fold", parallelism)
     save_model(spark, fitted, model_path, overwrite=overwrite)
     report = spark.createDataFrame([(left_out,)], "rows_left_out_for_nulls long")
     report.write.mode("overwrite" if overwrite else "errorifexists").parquet(join_path(model_path, REPORT_DIR))
-    out_cols = [c for c in features.columns]
-    holdout = predict(fitted, rows.where(~F.col("is_train"))).select(*out_cols, "prediction")
+    holdout = predict(fitted, rows.where(~F.col("is_train"))).select(*columns, "prediction")
     write_csv(holdout, predictions_path, mode="overwrite" if overwrite else "errorifexists")
     written = read_typed_csv(spark, predictions_path, holdout.schema)
     return TrainingRun(fitted, written, left_out, model_path, predictions_path)

@@ -9,21 +9,22 @@ from pyspark.sql import types as T
 from thermocast.sources.tables import READING_FILE_SCHEMA
 
 
-def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 4) -> DataFrame:
+def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Typed readings from CSV files landing under ``landing_dir/file_id=<id>/``.
 
     Fields bind by position to the fixed four-column schema; each file's first
     line is skipped as its header, blank lines are skipped, a malformed number
     nulls only its field and ``NaN`` is not-a-number.  The first field is kept
-    as text, an empty one as the empty text.
+    as text, an empty one as the empty text.  A file is parsed by itself, so
+    ``files_per_batch`` may limit a micro-batch without changing any row.
     """
     schema = T.StructType([*READING_FILE_SCHEMA.fields, T.StructField("file_id", T.LongType())])
+    reader = spark.readStream if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     raw = (
-        spark.readStream.schema(schema)
+        reader.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
-        .option("maxFilesPerTrigger", files_per_batch)
         .csv(landing_dir)
     )
     return raw.select(
