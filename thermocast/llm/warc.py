@@ -31,6 +31,8 @@ from thermocast.llm.tables import written
 BLOCK_LINES = 3000
 #: Every task holds the directory, so blocks grow when there would be more than these.
 MAX_BLOCKS = 200_000
+#: Tasks that read records back, at most.
+MAX_TASKS = 20_000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP = 31
 BYTES_AT_ONCE = 16_000_000
@@ -215,7 +217,8 @@ def lookup(spark: SparkSession, archive: Archive, urls: DataFrame) -> DataFrame:
             rows, size = [], 0
             for place in batch.sort_values(["file", "offset"]).itertuples(index=False):
                 data = _range(*place)
-                rows, size = [*rows, parse(data)] if not rows else (rows.append(parse(data)) or rows), size + len(data)
+                rows.append(parse(data))
+                size += len(data)
                 if size > BYTES_AT_ONCE:
                     yield _records(rows)
                     rows, size = [], 0
@@ -223,7 +226,9 @@ def lookup(spark: SparkSession, archive: Archive, urls: DataFrame) -> DataFrame:
                 yield _records(rows)
 
     keys = urls.select(url_key(F.col("url")).alias("url_key")).distinct()
-    places = keys.mapInPandas(find_blocks, "block int, url_key string").groupBy("block").applyInPandas(find_captures, "file string, offset long, length long")
+    # A block's few keys stand for many megabytes of records, so Spark must not merge tasks by the keys' size.
+    tasks = min(max(1, len(archive.places)), MAX_TASKS)
+    places = keys.mapInPandas(find_blocks, "block int, url_key string").repartition(tasks, "block").groupBy("block").applyInPandas(find_captures, "file string, offset long, length long")
     return places.mapInPandas(read, RECORDS)
 
 
