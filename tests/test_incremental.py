@@ -71,3 +71,26 @@ def test_a_day_is_merged_only_once_it_is_closed(spark, readings, scratch):
         log = incremental.apply_daily_batches(spark, part, table, quarantine, days_per_commit=None)
     closed = readings.where(F.col("received_at") < F.lit("2023-01-06").cast("timestamp_ntz"))
     assert _rows(incremental.feature_table(log)) == _rows(site_features(closed).select(*incremental.FEATURE_COLUMNS))
+
+
+def test_compaction_leaves_the_table_and_its_history_as_they_were(spark, scratch):
+    log = KeyedChangeLog(spark, os.path.join(scratch, "t"), ["k"])
+
+    def commit(batch, rows):
+        log.mark_applied([batch], batch, log.write_batch(spark.createDataFrame(rows, "k long, v string"), batch))
+
+    log.compact()  # nothing to do yet
+    assert log.current() is None
+    commit(1, [(1, "a"), (2, "a")])
+    commit(2, [(2, "b")])
+    log.compact()
+    assert _rows(log.current()) == [(1, "a"), (2, "b")]
+    assert not [f for f in log.current().inputFiles() if "/changes/" in f]
+    commit(4, [(1, "d"), (3, "d")])
+    assert _rows(log.current()) == [(1, "d"), (2, "b"), (3, "d")]
+    commit(3, [(4, "c")])  # a batch that comes after later ones
+    commit(2, [(2, "b2")])  # a batch applied again
+    log.compact()
+    assert _rows(log.current()) == [(1, "d"), (2, "b2"), (3, "d"), (4, "c")]
+    assert _rows(log.current(before=2)) == [(1, "a"), (2, "a")]
+    assert _rows(log.current(before=4)) == [(1, "a"), (2, "b2"), (4, "c")]

@@ -1,8 +1,13 @@
 """Parsing, checking and matching uploaded CSV files held as lines."""
 
+import os
+
 import pytest
 
+from thermocast.sources.replay import land_upload_files
 from thermocast.sources.uploads import duplicate_uploads, ingest_checked, ingest_uploads, validate_uploads
+from thermocast.streaming.readings import run_available
+from thermocast.streaming.uploads import upload_stream
 
 HEADER = "Timestamp,Outdoor Temp,Indoor Temp,Energy Consumption"
 SWAPPED = "Timestamp,Indoor Temp,Outdoor Temp,Energy Consumption"
@@ -56,3 +61,20 @@ def test_checked_ingest_rejects_whole_files(lines):
 
 def test_duplicate_uploads(lines):
     assert sorted(tuple(r) for r in duplicate_uploads(lines).collect()) == [(4, 1)]
+
+
+def test_streamed_files_give_the_same_readings_as_their_lines(spark, scratch):
+    # Made-up files for the test: an empty first line, a line of spaces, an exponent, carriage returns.
+    files = {
+        1: ["", "2024-01-01T10:00,1e2,20.0,1.0", "  ", "2024-01-01T11:00,5.0,20.0,"],
+        2: [HEADER + "\r", '"2024-01-02T10:00",NaN,x,0.5\r', "\r", ",1,2,3\r"],
+        3: [HEADER],
+    }
+    rows = [(fid, fid, f"f{fid}.csv", i + 1, line) for fid, ls in files.items() for i, line in enumerate(ls)]
+    lines = spark.createDataFrame(rows, "file_id long, site_id long, file_name string, line_no int, line string")
+    landing, sink, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    land_upload_files(lines, landing)
+    run_available(upload_stream(spark, landing), sink, ckpt)
+    streamed, expected = spark.read.parquet(sink), ingest_uploads(lines)
+    assert streamed.count() == 5
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0

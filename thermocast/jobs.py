@@ -230,17 +230,24 @@ def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys, the three features packed in schema order (``f0..f2``) and the label."""
+    """Keys, the three features packed in schema order (``f0..f2``) and the label.
+
+    The number of rows left out for a null feature is stored in the run's ``report`` folder.
+    """
     a = _archive(spark, tables_dir)
     assembled, cols = features.assemble_features(a, S.label, ("site_id", "bucket_date"))
-    log.info("archive rows left out for a missing feature: %d", features.count_incomplete(a, cols))
+    left_out = features.count_incomplete(a, cols)
+    log.info("archive rows left out for a missing feature: %d", left_out)
+    run = new_run_dir(spark, "assemble_features")
+    spark.createDataFrame([(left_out,)], "rows_left_out_for_nulls long").write.parquet(join_path(run, "report"))
     return assembled
 
 
 def category_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Categorical slots and value indexes learned from the keyed training rows."""
+    """Categorical slots and value indexes learned from the keyed training rows, as stored with the indexer."""
     train = split.keyed_split(_archive(spark, tables_dir), ARCHIVE_KEYS).where("is_train")
-    return features.category_dictionary_frame(spark, features.fit_category_indexer(train))
+    path = join_path(new_run_dir(spark, "category_dictionary"), "indexer")
+    return features.save_category_indexer(spark, features.fit_category_indexer(train), path)
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermocast.session import join_path
 from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
 
 RAW_FEATURES = "raw_features"
@@ -110,6 +111,14 @@ def category_dictionary_frame(spark: SparkSession, model: VectorIndexerModel) ->
     return spark.createDataFrame(rows, DICTIONARY_SCHEMA)
 
 
+def save_category_indexer(spark: SparkSession, model: VectorIndexerModel, path: str) -> DataFrame:
+    """Save the indexer under ``path`` with its dictionary beside it, and read the dictionary back."""
+    model.save(join_path(path, "model"))
+    dictionary = join_path(path, "dictionary")
+    category_dictionary_frame(spark, model).coalesce(1).write.parquet(dictionary)
+    return spark.read.schema(DICTIONARY_SCHEMA).parquet(dictionary)
+
+
 def index_categories(
     df: DataFrame, model: VectorIndexerModel, settings: ModelSettings = DEFAULT_SETTINGS, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,9 +13,9 @@ the latest recorded attempt of each commit, so:
   what makes recomputing a batch deterministic.
 
 Batch ids are increasing integers (for daily batches, ``yyyymmdd``).  A key is
-rewritten only by batches that touch it (for bucket tables: its own day and
-the few days late rows arrive), so the log stays a small multiple of the
-table, and reading the latest row per key is one shuffle over it.
+rewritten by every batch that touches it, so a log of many small batches outgrows
+its table.  ``compact`` writes the table as it stands as a snapshot; from then on
+readers take the snapshot and the commits after it, and skip all older changes.
 """
 
 from __future__ import annotations
@@ -43,6 +43,17 @@ MARK_SCHEMA = T.StructType(
     ]
 )
 
+#: One row for each commit whose changes a snapshot holds.
+COVERED_SCHEMA = T.StructType(
+    [
+        T.StructField(COMMIT, T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+        T.StructField("snapshot", T.StringType()),
+        T.StructField("last_batch", T.LongType()),
+        T.StructField("marked_at", T.DoubleType()),
+    ]
+)
+
 
 def new_attempt() -> str:
     """A fresh attempt id; the leading letter keeps it a string in partition discovery."""
@@ -113,13 +124,60 @@ class KeyedChangeLog:
         rows = rows.withColumn(COMMIT, F.col(COMMIT).cast("long")).withColumn(ATTEMPT, F.col(ATTEMPT).cast("string"))
         return rows.join(attempts, [COMMIT, ATTEMPT], "left_semi")
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        """Per key, the row of the latest batch (below ``before`` when given); None if empty."""
-        changes = self.read_committed(self.changes_path)
+    def compact(self) -> None:
+        """Write the current table as a snapshot, so that reading it skips all changes up to now.
+
+        Earlier changes stay on disk, and ``current(before=n)`` still answers for any batch.
+        Call it between commits, from the process that writes them.
+        """
+        attempts = self.committed_attempts()
+        if attempts is None:
+            return
+        snapshot = new_attempt()
+        self._latest(None).drop(ATTEMPT).write.parquet(join_path(self.path, "snapshots", snapshot))
+        last_batch = self._marks().agg(F.max(BATCH)).first()[0]
+        covered = attempts.select(
+            COMMIT, ATTEMPT, F.lit(snapshot).alias("snapshot"), F.lit(last_batch).alias("last_batch"), F.lit(time.time()).alias("marked_at")
+        )
+        # Written last: a snapshot counts once its commits are recorded.
+        covered.coalesce(1).write.parquet(join_path(self.path, "covered", snapshot))
+
+    def _covered(self, before: int | None) -> DataFrame | None:
+        """The commits in the newest snapshot that holds no batch from ``before`` on; None without one."""
+        path = join_path(self.path, "covered")
+        if not path_exists(self.spark, path):
+            return None
+        covered = self.spark.read.schema(COVERED_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+        if before is not None:
+            covered = covered.where(F.col("last_batch") < F.lit(int(before)))
+        newest = covered.agg(F.max_by("snapshot", "marked_at").alias("snapshot")).first()["snapshot"]
+        return None if newest is None else covered.where(F.col("snapshot") == newest)
+
+    def _since_snapshot(self, before: int | None) -> DataFrame | None:
+        """Changes that ``current`` has to look at: a snapshot and the commits it does not hold, or all."""
+        covered = self._covered(before)
+        if covered is None:
+            return self.read_committed(self.changes_path)
+        snapshot = covered.first()["snapshot"]
+        rows = self.spark.read.parquet(join_path(self.path, "snapshots", snapshot)).withColumn(ATTEMPT, F.lit(snapshot))
+        newer = self.committed_attempts().join(covered, [COMMIT, ATTEMPT], "left_anti").collect()
+        if newer:
+            # Only these folders are listed and read, as many as there were commits since the snapshot.
+            paths = [attempt_path(self.changes_path, r[COMMIT], r[ATTEMPT]) for r in newer]
+            changes = self.spark.read.option("basePath", self.changes_path).parquet(*paths)
+            rows = changes.withColumn(COMMIT, F.col(COMMIT).cast("long")).unionByName(rows)
+        return rows
+
+    def _latest(self, before: int | None) -> DataFrame | None:
+        changes = self._since_snapshot(before)
         if changes is None:
             return None
         if before is not None:
             changes = changes.where(F.col(BATCH) < F.lit(int(before)))
         latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc(), F.col(COMMIT).desc())
-        out = changes.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-        return out.drop("_rank", BATCH, COMMIT, ATTEMPT)
+        return changes.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
+
+    def current(self, before: int | None = None) -> DataFrame | None:
+        """Per key, the row of the latest batch (below ``before`` when given); None if empty."""
+        rows = self._latest(before)
+        return None if rows is None else rows.drop(BATCH, COMMIT, ATTEMPT)

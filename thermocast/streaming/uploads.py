@@ -4,33 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from thermocast.sources.tables import READING_FILE_SCHEMA
+from thermocast.sources.uploads import ingest_uploads
 
 
 def upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Typed readings from CSV files landing under ``landing_dir/file_id=<id>/``.
 
-    Fields bind by position to the fixed four-column schema; each file's first
-    line is skipped as its header, blank lines are skipped, a malformed number
-    nulls only its field and ``NaN`` is not-a-number.  The first field is kept
-    as text, an empty one as the empty text.  A file is parsed by itself, so
-    ``files_per_batch`` may limit a micro-batch without changing any row.
+    The lines are parsed by the rules of ``ingest_uploads``, so a file gives the same
+    readings whether it is streamed or read from a table of lines.  The first line is
+    only known from the whole file, so each file is read as one row and must fit in a
+    task's memory.  A file is parsed by itself: ``files_per_batch`` may limit a
+    micro-batch without changing any row.
     """
-    schema = T.StructType([*READING_FILE_SCHEMA.fields, T.StructField("file_id", T.LongType())])
     reader = spark.readStream if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    raw = (
-        reader.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("mode", "PERMISSIVE")
-        .csv(landing_dir)
-    )
-    return raw.select(
-        "file_id",
-        F.coalesce(F.col("ts_text"), F.lit("")).alias("ts_text"),
-        "outdoor_temp",
-        "indoor_temp",
-        "energy",
-    )
+    files = reader.schema("value string, file_id long").text(landing_dir, wholetext=True)
+    lines = files.select("file_id", F.posexplode(F.split("value", "\n", -1)).alias("position", "line"))
+    return ingest_uploads(lines.withColumn("line_no", F.col("position") + 1))
