@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermocast.operators.baselines import baseline_rmse
 from thermocast.plans.model import load_model, predict, save_model
 from thermocast.plans.scoring import answer_requests, compare_saved_model, score_requests
+from thermocast.plans.site_series import complete_indoor_series, monthly_model_errors
 from thermocast.plans.training import train_and_score
 from thermocast.settings import ModelSettings
 
@@ -83,3 +84,27 @@ def test_concurrent_tuning_equals_stock_cross_validator(spark, small_tables):
     ours = fit_model(train, settings)
     stock = cross_validated_pipeline(settings).fit(train).stages[2]
     assert [c[2] for c in ours.candidates] == pytest.approx(stock.avgMetrics, rel=1e-12)
+
+
+def test_series_is_completed_and_errors_are_reported_by_month(spark, run):
+    nan = float("nan")
+    # made-up buckets: measured, outdoor only, neither, and not-a-number means
+    rows = [
+        (1, "2024-01-01", 1, 1, 0.75, 0.5),
+        (1, "2024-01-31", 3, 2, 0.5, 0.5),
+        (1, "2024-02-01", 4, 3, None, 0.25),
+        (2, "2024-02-01", 4, 3, nan, 0.25),
+        (2, "2024-02-01", 4, 4, None, None),
+        (2, "2024-02-02", 5, 1, 0.5, nan),
+    ]
+    buckets = spark.createDataFrame(rows, "site_id long, date string, week_day int, day_period int, norm_indoor double, norm_outdoor double")
+    series = {(r["site_id"], r["date"], r["day_period"]): r for r in complete_indoor_series(run.fitted, buckets).collect()}
+    assert len(series) == 6
+    assert series[1, "2024-01-01", 1]["indoor_temp"] == 23.0 and series[2, "2024-02-02", 1]["source"] == "measured"
+    first, second = series[1, "2024-02-01", 3], series[2, "2024-02-01", 3]
+    assert first["source"] == second["source"] == "estimated" and first["indoor_temp"] == second["indoor_temp"]
+    missing = series[2, "2024-02-01", 4]
+    assert (missing["source"], missing["indoor_temp"], missing["norm_outdoor"]) == ("missing", None, None)
+    report = monthly_model_errors(run.fitted, buckets).collect()
+    assert [(r["site_id"], r["month"], r["buckets"], r["mean_indoor"]) for r in report] == [(1, "2024-01", 2, 12.5)]
+    assert report[0]["rmse_degrees"] >= abs(report[0]["mean_predicted"] - report[0]["mean_indoor"]) - 1e-9

@@ -6,6 +6,7 @@ import math
 import pytest
 
 from thermocast.operators.lateness import late_readings, restated_buckets
+from thermocast.operators.outages import sensor_outages
 from thermocast.operators.requests import request_features, validate_requests
 
 
@@ -45,3 +46,16 @@ def test_late_readings_and_restated_buckets(spark):
     assert sorted((r["reading_id"], r["lag_minutes"]) for r in late) == [(2, 1440), (2, 1440)]
     restated = {(r["arrival_date"], r["date"], r["day_period"]): r["late_rows"] for r in restated_buckets(df).collect()}
     assert restated == {("2024-03-02", "2024-03-01", 3): 2, ("2024-03-02", "2024-03-01", 4): 1}
+
+
+def test_sensor_outages(spark):
+    at = dt.datetime(2024, 3, 9)
+    # made-up readings: exactly a day apart, a minute more, a repeated delivery, and a site silent at the end
+    times = {5: ["2024-03-01T10:00", "2024-03-02T10:00", "2024-03-03T10:01", "2024-03-03T10:01", "2024-03-04T09:00"], 6: ["2024-03-01T00:00", "bad"]}
+    rows = [(i, site, ts, 1.0, 1.0, 1.0, at) for site, all_ts in times.items() for i, ts in enumerate(all_ts)]
+    df = spark.createDataFrame(rows, "reading_id long, site_id long, ts_text string, outdoor_temp double, indoor_temp double, energy double, received_at timestamp_ntz")
+    found = sorted(tuple(r) for r in sensor_outages(df).collect())
+    assert found == [
+        (5, dt.datetime(2024, 3, 2, 10, 0), dt.datetime(2024, 3, 3, 10, 1), 1441),
+        (6, dt.datetime(2024, 3, 1), None, 3 * 1440 + 540),
+    ]

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
-from thermocast.operators import archive, baselines, buckets, features, lateness, profiles, readings, requests, split, stumps
+from thermocast.operators import archive, baselines, buckets, features, lateness, outages, profiles, readings, requests, split, stumps
 from thermocast.plans import model as model_plan
-from thermocast.plans import incremental, prepare, published, scoring, training
+from thermocast.plans import incremental, prepare, published, scoring, site_series, training
 from thermocast.session import join_path, new_run_dir
 from thermocast.settings import DEFAULT_SETTINGS
 from thermocast.sources import uploads
@@ -109,6 +109,11 @@ def restated_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.restated_buckets(_readings(spark, tables_dir))
 
 
+def sensor_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times in which a site measured nothing for more than a day, lasting ones included."""
+    return outages.sensor_outages(_readings(spark, tables_dir))
+
+
 def reading_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site delivery and data-quality counts, sites without readings included."""
     return profiles.reading_quality_report(_readings(spark, tables_dir), read_table(spark, tables_dir, "sites"))
@@ -399,6 +404,20 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).answers
 
 
+def fill_missing_indoor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's indoor temperatures, with the saved model's estimate where only outdoor was measured."""
+    fitted = model_plan.load_model(spark, trained_archive_model(spark, tables_dir).model_path)
+    path = join_path(new_run_dir(spark, "fill_missing_indoor"), "series")
+    site_series.complete_indoor_series(fitted, buckets.site_features(_readings(spark, tables_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def model_monitoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the saved model's predictions lie from each site's measurements, month by month."""
+    fitted = model_plan.load_model(spark, trained_archive_model(spark, tables_dir).model_path)
+    return site_series.monthly_model_errors(fitted, buckets.site_features(_readings(spark, tables_dir)))
+
+
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled predictions of the fitted model and of its saved-and-reloaded copy."""
     fitted = _train_archive_model(spark, tables_dir).fitted
