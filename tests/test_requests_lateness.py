@@ -59,3 +59,15 @@ def test_sensor_outages(spark):
         (5, dt.datetime(2024, 3, 2, 10, 0), dt.datetime(2024, 3, 3, 10, 1), 1441),
         (6, dt.datetime(2024, 3, 1), None, 3 * 1440 + 540),
     ]
+
+
+def test_lags_do_not_depend_on_the_session_time_zone(spark):
+    # made-up readings around an hour that clocks in Berlin skip
+    rows = [(1, 5, "2024-03-31T02:30", 1.0, 1.0, 1.0, dt.datetime(2024, 4, 1, 2, 31)), (2, 5, "2024-04-01T02:31", 1.0, 1.0, 1.0, dt.datetime(2024, 4, 1, 2, 31))]
+    df = spark.createDataFrame(rows, "reading_id long, site_id long, ts_text string, outdoor_temp double, indoor_temp double, energy double, received_at timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert [r["lag_minutes"] for r in late_readings(df).collect()] == [1441]
+        assert [r["silent_minutes"] for r in sensor_outages(df).collect()] == [1441]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -7,6 +7,8 @@ difference is taken without any time zone.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,17 @@ def late_readings(
     ``lag_minutes`` is the whole minutes from measurement to arrival, rounded down.
     Each delivery is judged by its own ``received_at``.
     """
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
-    limit_us = int(round(lateness_hours * 3600 * 1_000_000))
+    # Subtracting keeps wall-clock times as they are; timestamp_diff would shift those that a zone's clocks skip.
+    lag = F.col("received_at") - F.col("ts")
     return (
         valid_readings(readings, settings)
-        .where(lag_us > F.lit(limit_us))
+        .where(lag > F.lit(timedelta(hours=lateness_hours)))
         .select(
             "reading_id",
             "site_id",
             "ts",
             "received_at",
-            F.floor(lag_us / F.lit(60_000_000)).cast("long").alias("lag_minutes"),
+            lag.cast("interval minute").cast("long").alias("lag_minutes"),
         )
     )
 

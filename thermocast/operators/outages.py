@@ -34,5 +34,5 @@ def sensor_outages(readings: DataFrame, silent_hours: int = 24, settings: ModelS
     latest = valid_readings(readings, settings).agg(F.max("ts")).scalar()
     following = F.lead("first_ts").over(Window.partitionBy("site_id").orderBy("day"))
     silences = days.select("site_id", F.col("last_ts").alias("silent_from"), following.alias("silent_until"))
-    minutes = F.timestamp_diff("MINUTE", F.col("silent_from"), F.coalesce("silent_until", latest))
+    minutes = (F.coalesce("silent_until", latest) - F.col("silent_from")).cast("interval minute").cast("long")
     return silences.withColumn("silent_minutes", minutes).where(F.col("silent_minutes") > silent_hours * 60)
