@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermocast.operators.baselines import baseline_rmse
-from thermocast.plans.model import load_model, predict, save_model
+from thermocast.operators.split import with_folds
+from thermocast.plans.model import fit_model, load_model, predict, save_model
+from thermocast.plans.retraining import compare_with_current, forecast_backtest
 from thermocast.plans.scoring import answer_requests, compare_saved_model, score_requests
 from thermocast.plans.site_series import complete_indoor_series, monthly_model_errors
 from thermocast.plans.training import train_and_score
@@ -108,3 +110,30 @@ def test_series_is_completed_and_errors_are_reported_by_month(spark, run):
     report = monthly_model_errors(run.fitted, buckets).collect()
     assert [(r["site_id"], r["month"], r["buckets"], r["mean_indoor"]) for r in report] == [(1, "2024-01", 2, 12.5)]
     assert report[0]["rmse_degrees"] >= abs(report[0]["mean_predicted"] - report[0]["mean_indoor"]) - 1e-9
+
+
+def test_backtest_learns_from_the_past_only(spark):
+    # made-up buckets: the indoor mean follows the outdoor one, and the last half-year is far warmer
+    columns = "site_id long, bucket_date string, week_day int, day_period int, norm_indoor double, norm_outdoor double"
+    days = [f"{year}-{month:02}-{day:02}" for year, month in ((2023, 5), (2023, 11), (2024, 2)) for day in range(1, 29)]
+    rows = [(1, d, i % 7 + 1, i % 4 + 1, 0.4 + i % 10 / 50, i % 10 / 10) for i, d in enumerate(days)] + [(1, "2023-05-30", 2, 1, None, 0.1)]
+    tiny = ModelSettings(depth_grid=(2,), rounds_grid=(5,))
+    report = forecast_backtest(spark, spark.createDataFrame(rows, columns), tiny).collect()
+    assert [(r["half_year"], r["train_rows"], r["test_rows"]) for r in report] == [("2023-H2", 28, 28), ("2024-H1", 56, 28)]
+    assert all(r["rmse_degrees"] < r["rmse_mean_degrees"] for r in report)
+    warmer = [r if r[1] < "2024" or r[4] is None else (*r[:4], r[4] + 0.3, r[5]) for r in rows]
+    changed = forecast_backtest(spark, spark.createDataFrame(warmer, columns), tiny).collect()
+    assert changed[0] == report[0] and changed[1]["rmse_degrees"] > report[1]["rmse_degrees"]
+    assert forecast_backtest(spark, spark.createDataFrame([], columns), tiny).count() == 0
+
+
+def test_only_a_better_model_is_promoted(spark, run, small_tables):
+    archive = spark.read.parquet(f"{small_tables}/feature_archive.parquet").where("norm_indoor is not null and norm_outdoor is not null")
+    same = compare_with_current(spark, run.fitted, run.fitted, (5, 7), archive).collect()
+    assert [(r["model"], r["train_rows"], r["promoted"]) for r in same] == [("current", 5, True), ("retrained", 7, False)]
+    # made-up buckets whose labels are what the model itself predicts, against a model of other labels
+    own = predict(run.fitted, archive).drop("norm_indoor").withColumnRenamed("prediction", "norm_indoor")
+    other = fit_model(with_folds(archive.withColumn("norm_indoor", 1 - F.col("norm_indoor"))), ModelSettings(depth_grid=(1,), rounds_grid=(2,)))
+    better = compare_with_current(spark, other, run.fitted, (5, 5), own).collect()
+    assert [r["promoted"] for r in better] == [False, True] and better[1]["rmse_degrees"] < 1e-9
+    assert [r["promoted"] for r in compare_with_current(spark, other, run.fitted, (5, 5), own.limit(0)).collect()] == [True, False]

@@ -23,7 +23,7 @@ from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
 from thermocast.operators import archive, baselines, buckets, features, lateness, outages, profiles, readings, requests, split, stumps
 from thermocast.plans import model as model_plan
-from thermocast.plans import incremental, prepare, published, scoring, site_series, training
+from thermocast.plans import incremental, prepare, published, retraining, scoring, site_series, training
 from thermocast.session import join_path, new_run_dir
 from thermocast.settings import DEFAULT_SETTINGS
 from thermocast.sources import uploads
@@ -418,6 +418,39 @@ def model_monitoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_series.monthly_model_errors(fitted, buckets.site_features(_readings(spark, tables_dir)))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each half-year of the archive is predicted by a model of the earlier ones."""
+    return retraining.forecast_backtest(spark, _archive(spark, tables_dir))
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A model of newly measured readings against the current one; the better goes into service.
+
+    Both are judged on readings buckets that neither learned from.  The promoted model
+    is published for ``model_in_service``.
+    """
+    run, keys = new_run_dir(spark, "retrain_and_promote"), ("site_id", "date", "day_period")
+    current = trained_archive_model(spark, tables_dir)
+    measured = buckets.site_features(_readings(spark, tables_dir))
+    for column in ("norm_indoor", "norm_outdoor"):
+        measured = measured.where(F.col(column).isNotNull() & ~F.isnan(column))
+    measured.write.parquet(join_path(run, "buckets"))
+    measured = spark.read.parquet(join_path(run, "buckets"))
+    retrained = training.train_and_score(spark, measured, keys, join_path(run, "model"), join_path(run, "holdout.csv"))
+    train_rows = split.training_rows(_archive(spark, tables_dir)).count(), split.training_rows(measured, keys).count()
+    held_out = split.keyed_split(measured, keys).where("not is_train")
+    report = retraining.compare_with_current(spark, current.fitted, retrained.fitted, train_rows, held_out)
+    promoted = retrained if report.where("promoted").first()["model"] == "retrained" else current
+    published.publish(spark, published.service_key(tables_dir), promoted.record())
+    return report
+
+
+def model_in_service(spark: SparkSession, tables_dir: str) -> training.TrainingRun:
+    """The model last promoted for this folder, or the archive's model if none was."""
+    record = published.lookup(spark, published.service_key(tables_dir))
+    return trained_archive_model(spark, tables_dir) if record is None else training.TrainingRun.from_record(spark, record)
+
+
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled predictions of the fitted model and of its saved-and-reloaded copy."""
     fitted = _train_archive_model(spark, tables_dir).fitted

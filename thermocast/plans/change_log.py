@@ -124,6 +124,11 @@ class KeyedChangeLog:
         rows = rows.withColumn(COMMIT, F.col(COMMIT).cast("long")).withColumn(ATTEMPT, F.col(ATTEMPT).cast("string"))
         return rows.join(attempts, [COMMIT, ATTEMPT], "left_semi")
 
+    def appended(self) -> DataFrame | None:
+        """All rows of all commits, for logs in which no key is written twice; None if empty."""
+        rows = self.read_committed(self.changes_path)
+        return None if rows is None else rows.drop(BATCH, COMMIT, ATTEMPT)
+
     def compact(self) -> None:
         """Write the current table as a snapshot, so that reading it skips all changes up to now.
 
