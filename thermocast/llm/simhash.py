@@ -84,9 +84,11 @@ def near_pairs(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     own = distinct.select("fingerprint", F.posexplode(F.array(*[cell for cell, _ in cells])).alias("part", "cell"))
     hubs = own.groupBy("part", "cell").agg(F.min("fingerprint").alias("hub"))
     reached = distinct.select("fingerprint", F.posexplode(F.array(*[steps for _, steps in cells])).alias("part", "steps")).select(F.col("fingerprint").alias("other"), "part", F.explode("steps").alias("cell"))
-    own = own.join(hubs, ["part", "cell"]).withColumn("at_hub", near("fingerprint", "hub"))
+    # Two that are both near the hub need no comparison, so their rows do not even meet.
+    compared = F.when(near("fingerprint", "hub"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    own = own.join(hubs, ["part", "cell"]).select("fingerprint", "part", "cell", F.explode(compared).alias("other_at_hub"))
     reached = reached.join(hubs, ["part", "cell"]).withColumn("other_at_hub", near("other", "hub"))
-    pairs = own.join(reached, ["part", "cell"]).where((F.col("fingerprint") != F.col("other")) & ~(F.col("at_hub") & F.col("other_at_hub")) & near("fingerprint", "other"))
+    pairs = own.join(reached, ["part", "cell", "other_at_hub"]).where((F.col("fingerprint") != F.col("other")) & near("fingerprint", "other"))
     through_hubs = reached.where("other_at_hub and other <> hub").select(F.col("other").alias("a"), F.col("hub").alias("b"))
     return pairs.select(F.col("fingerprint").alias("a"), F.col("other").alias("b")).union(through_hubs)
 
