@@ -48,6 +48,18 @@ def test_repeated_passages_match_a_search_of_all_windows(documents, rows):
     assert Counter(map(tuple, found.collect())) == brute_repeats(rows)
 
 
+@pytest.fixture()
+def common_line(spark):
+    """Made-up texts that share one line of 12 words and no window of 20."""
+    own = "concat_ws(' ', transform(sequence({}, {}), k -> hex(100 * id + k)))".format
+    line = "'all rights reserved by the owner of this page and its pictures'"
+    return spark.range(60_000).selectExpr("id as doc", "cast(id as int) as text_hash", f"concat_ws(' ', {own(1, 14)}, {line}, {own(15, 28)}) as text")
+
+
+def test_different_windows_around_a_common_line_are_no_repeats(common_line):
+    assert substring_dedup.repeated_spans(common_line).collect() == []
+
+
 def test_texts_without_repeats_can_keep_their_layout(documents):
     kept = substring_dedup.remove_repeats(documents([(1, "a\n\n b", "s")]), keep_layout=True).first()
     assert kept["text"] == "a\n\n b" and kept["ids"] == "x"

@@ -7,12 +7,12 @@ merge depends only on their names.  So wherever a window of words occurs, the
 symbols in its interior, whose neighbours also lie inside it, come out the same.
 
 Each window is filed under one such interior symbol.  A symbol's occurrences meet
-in one shuffle, each with short hashes of the windows filed under it; these verify
-which windows are equal, and all but the earliest are repeats.  Windows filed
+in one shuffle, each with hashes of the windows filed under it; these tell which
+windows are equal, and all but the earliest are repeats.  Windows filed
 under a symbol that occurs once are never looked at.
 
-Window hashes have 32 bits beside the symbol's 64, so two different windows are
-taken for equal only if both agree.
+A line that is common all over the corpus files very many different windows under
+one symbol, so window hashes have 64 bits of their own.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ NO_ID = -(1 << 63)
 NO_KEY = np.uint64(2**64 - 1)
 
 #: ``hashes`` holds one for each of ``windows`` windows from ``start`` on; null if these are known to be repeats.
-FILED = "key long, doc long, text_hash int, start int, windows int, hashes binary"
+#: ``place`` has the text's hash in its upper half and ``start`` in its lower one, which takes less room in the shuffle.
+FILED = "key long, doc long, place long, windows int, hashes binary"
 REPEATS = "doc long, text_hash int, start int, end int"
 
 
@@ -149,21 +150,22 @@ def _filed(docs: pd.DataFrame, window: int) -> pd.DataFrame:
     key = np.where(known, _mix(doc[at].astype(np.uint64)), key)
     starts = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1) | (known[1:] != known[:-1]) | (doc[at[1:]] != doc[at[:-1]]))))
     ends = np.append(starts[1:], len(at))
-    short = (full >> np.uint64(32)).astype("<u4").tobytes()
+    sent = full.astype("<u8").tobytes()
     return pd.DataFrame(
         {
             "key": key[starts].view(np.int64),
             "doc": owner[starts],
-            "text_hash": text_hash[doc[at[starts]]],
-            "start": place[starts],
+            "place": (text_hash[doc[at[starts]]].astype(np.int64) << 32) | place[starts],
             "windows": ends - starts,
-            "hashes": [None if k else short[4 * a : 4 * b] for k, a, b in zip(known[starts].tolist(), starts.tolist(), ends.tolist())],
+            "hashes": [None if k else sent[8 * a : 8 * b] for k, a, b in zip(known[starts].tolist(), starts.tolist(), ends.tolist())],
         }
     )
 
 
 def _repeats(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     """The repeats among all rows of some keys, sorted by key."""
+    place = rows["place"].to_numpy(np.int64)
+    rows = rows.assign(text_hash=place >> 32, start=place & 0xFFFFFFFF)
     sent = rows["hashes"].notna().to_numpy()
     known = rows[~sent]
     found = [pd.DataFrame({"doc": known["doc"], "text_hash": known["text_hash"], "start": known["start"], "end": known["start"] + known["windows"] + window - 1})]
@@ -176,9 +178,9 @@ def _repeats(rows: pd.DataFrame, window: int) -> pd.DataFrame:
         row = np.repeat(np.arange(len(rows)), counts)
         start = rows["start"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         key, doc = rows["key"].to_numpy()[row], rows["doc"].to_numpy()[row]
-        short = np.frombuffer(b"".join(rows["hashes"]), dtype="<u4")
-        order = np.lexsort((start, doc, short, key))
-        new = np.concatenate(([True], (key[order[1:]] != key[order[:-1]]) | (short[order[1:]] != short[order[:-1]])))
+        full = np.frombuffer(b"".join(rows["hashes"]), dtype="<u8")
+        order = np.lexsort((start, doc, full, key))
+        new = np.concatenate(([True], (key[order[1:]] != key[order[:-1]]) | (full[order[1:]] != full[order[:-1]])))
         first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         later = np.zeros(len(order), dtype=bool)
         later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
