@@ -60,6 +60,17 @@ def test_different_windows_around_a_common_line_are_no_repeats(common_line):
     assert substring_dedup.repeated_spans(common_line).collect() == []
 
 
+def test_windows_around_a_common_line_are_dealt_out(common_line):
+    assert substring_dedup.filed_windows(common_line).groupBy("key").agg(F.sum("windows")).agg(F.max("sum(windows)")).first()[0] <= substring_dedup.MANY_WINDOWS
+
+
+def test_repeats_are_the_same_where_every_symbol_is_common(documents, rows, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MANY_WINDOWS", 0)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    found = substring_dedup.remove_repeats(documents(rows)).select("doc_id", "text", "repeats.n_words", "repeats.n_removed")
+    assert Counter(map(tuple, found.collect())) == brute_repeats(rows)
+
+
 def test_texts_without_repeats_can_keep_their_layout(documents):
     kept = substring_dedup.remove_repeats(documents([(1, "a\n\n b", "s")]), keep_layout=True).first()
     assert kept["text"] == "a\n\n b" and kept["ids"] == "x"

@@ -12,7 +12,9 @@ windows are equal, and all but the earliest are repeats.  Windows filed
 under a symbol that occurs once are never looked at.
 
 A line that is common all over the corpus files very many different windows under
-one symbol, so window hashes have 64 bits of their own.
+one symbol, so window hashes have 64 bits of their own.  A sample of the texts shows
+which symbols are so common; their windows are filed under their own hashes instead,
+which deals them out over all tasks.  Equal windows still meet, whatever the sample holds.
 """
 
 from __future__ import annotations
@@ -31,6 +33,12 @@ ROUNDS = 2
 CHARS_AT_ONCE = 1_500_000
 #: An odd number, so that its powers can be divided out again modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+#: Symbols with more windows than about this are too common to file windows under.
+MANY_WINDOWS = 50_000
+#: The share of the texts in which common symbols are counted.
+SAMPLED = 0.01
+#: Of texts with more characters, a part is sampled instead of a few whole ones.
+LONG_TEXT = 500_000
 NO_ID = -(1 << 63)
 NO_KEY = np.uint64(2**64 - 1)
 
@@ -126,7 +134,7 @@ def file_windows(words: Spans, doc: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _filed(docs: pd.DataFrame, window: int) -> pd.DataFrame:
+def _filed(docs: pd.DataFrame, window: int, common: np.ndarray) -> pd.DataFrame:
     docs = docs.sort_values("doc", kind="stable")
     hashes = [word_hashes((text or "").encode("utf-8", "surrogatepass")) for text in docs["text"]]
     doc = np.repeat(np.arange(len(docs)), [len(x) for x in hashes])
@@ -138,7 +146,7 @@ def _filed(docs: pd.DataFrame, window: int) -> pd.DataFrame:
     words = Spans(np.concatenate(hashes))
     full = words.hash(at, at + window)
     key = file_windows(words, doc, window)[at]
-    key = np.where(key == NO_KEY, full, key)
+    key = np.where((key == NO_KEY) | np.isin(key, common), full, key)
     # Of equal windows among these texts, only the earliest needs comparing with the rest of the corpus.
     place, owner = at - begins[doc[at]], ids[doc[at]]
     order = np.argsort(full, kind="stable")
@@ -147,7 +155,7 @@ def _filed(docs: pd.DataFrame, window: int) -> pd.DataFrame:
     known = np.zeros(len(at), dtype=bool)
     known[order] = (owner[order] != owner[first]) | (place[order] != place[first])
     # Neighbouring windows with one key travel together; known repeats only need to reach their document.
-    key = np.where(known, _mix(doc[at].astype(np.uint64)), key)
+    key = np.where(known, _mix((owner ^ text_hash[doc[at]]).astype(np.uint64)), key)
     starts = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1) | (known[1:] != known[:-1]) | (doc[at[1:]] != doc[at[:-1]]))))
     ends = np.append(starts[1:], len(at))
     sent = full.astype("<u8").tobytes()
@@ -192,6 +200,30 @@ def _repeats(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.concat(found)
 
 
+def _file(docs: DataFrame, window: int, common: np.ndarray) -> DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            group = batch["text"].str.len().fillna(0).cumsum() // CHARS_AT_ONCE
+            for _, rows in batch.groupby(group, sort=False):
+                yield _filed(rows, window, common)
+
+    return docs.select("doc", "text_hash", "text").mapInPandas(run, FILED)
+
+
+def common_symbols(docs: DataFrame, window: int) -> np.ndarray:
+    """Symbols under which a sample of the texts suggests more than ``MANY_WINDOWS`` windows."""
+    length, chance = F.length("text"), F.rand(7)
+    part = F.substr("text", (chance * (1 - SAMPLED) * length).cast("int") + 1, F.ceil(length * SAMPLED).cast("int"))
+    sample = docs.withColumn("text", F.when(length > LONG_TEXT, part).when(chance < SAMPLED, F.col("text"))).where("text is not null")
+    counts = _file(sample, window, np.zeros(0, dtype=np.uint64)).where("hashes is not null").groupBy("key").agg(F.sum("windows").alias("windows"))
+    return np.array([r["key"] for r in counts.where(F.col("windows") > MANY_WINDOWS * SAMPLED).collect()], dtype=np.int64).view(np.uint64)
+
+
+def filed_windows(docs: DataFrame, window: int = 20) -> DataFrame:
+    """All windows of ``docs`` under keys that equal windows share, and different ones only in moderate numbers."""
+    return _file(docs, window, common_symbols(docs, window))
+
+
 def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """Spans of words, as [start, end), covered by windows that also start earlier.
 
@@ -199,12 +231,6 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     the same and an earlier start.
     """
 
-    def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            group = batch["text"].str.len().fillna(0).cumsum() // CHARS_AT_ONCE
-            for _, rows in batch.groupby(group, sort=False):
-                yield _filed(rows, window)
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:
@@ -217,8 +243,7 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
         if rest is not None:
             yield _repeats(rest, window)
 
-    filed = docs.select("doc", "text_hash", "text").mapInPandas(file, FILED)
-    return filed.repartition("key").sortWithinPartitions("key").mapInPandas(compare, REPEATS)
+    return filed_windows(docs, window).repartition("key").sortWithinPartitions("key").mapInPandas(compare, REPEATS)
 
 
 def _without(keep_layout: bool):
