@@ -40,6 +40,14 @@ def test_trust_and_distrust_follow_links(spark):
     assert found[4]["trust"] > 0 and found[2]["distrust"] > 0.5
 
 
+def test_all_hosts_that_link_to_a_blocked_one_are_blocked(spark):
+    link = '<a href="{}">x</a>'.format
+    rows = [(0, "http://bad.net/", link("/own") * 90 + link("http://plain.com/"), ""), (1, "http://plain.com/", "", ""), (2, "http://mixed.com/", link("http://bad.net/") + link("http://plain.com/"), "")]
+    rows += [(i, f"http://shill{i}.com/", link("/own") * 5 + link("http://bad.net/"), "") for i in range(10, 20)]
+    found = {r["page_id"]: r["verdict"] for r in url_trust.judge_urls(spark.createDataFrame(rows, PAGES), [Rule("block", "net", "/")]).collect()}
+    assert found == {0: "block", 1: "allow", 2: "allow"} | {i: "block" for i in range(10, 20)}
+
+
 @pytest.fixture()
 def vectors(spark):
     rng = np.random.default_rng(5)

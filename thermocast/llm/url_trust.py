@@ -1,10 +1,10 @@
 """Filtering pages by URL rules, and by trust that spreads over links where no rule fits.
 
 Hosts whose pages a rule allows are trusted seeds, hosts whose pages a rule blocks are
-distrusted ones.  Trust follows links from a host to those that it links to; distrust
-goes the other way, to hosts that link to distrusted ones.  Both are personalised
-PageRank over host edges, and a host is blocked if its distrust exceeds its trust by a
-threshold.
+distrusted ones.  Trust follows links from a host to those that it links to, which share
+it.  Distrust goes the other way, to hosts that link to distrusted ones: each gets it by
+the share of its own links that lead there, however many other hosts do the same.  A host
+is blocked if its distrust exceeds its trust by a threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from thermocast.llm.tables import written
 
-#: The share of a host's score that comes over links.
+#: What is left of a score after each link.
 DAMPING = 0.85
 MAX_STEPS = 30
 #: Scores have settled if none moves by more.
@@ -70,25 +70,23 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Personalised PageRank of ``trust`` along links and of ``distrust`` against them.
+    """Scores of ``trust``, which spreads along links, and of ``distrust``, which spreads against them.
 
     ``seeds`` has each host once with its own trust and distrust from 0 to 1.  A host
-    without links keeps its own scores.
+    keeps these, and links fill up the rest.  Links of a host to itself do not count.
     """
-    forward = links.select(F.lit("trust").alias("kind"), F.col("host").alias("from"), F.col("target").alias("to"), "links")
-    backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("host").alias("to"), "links")
-    edges = forward.union(backward)
-    totals = edges.groupBy("kind", "from").agg(F.sum("links").alias("total"))
-    edges = written(edges.join(totals, ["kind", "from"]).select("kind", "from", "to", (F.col("links") / F.col("total")).alias("share")), "host-edges")
+    links = links.where("host <> target")
+    totals = links.groupBy("host").agg(F.sum("links").alias("total"))
+    shares = links.join(totals, "host").withColumn("share", F.col("links") / F.col("total"))
+    forward = shares.select(F.lit("trust").alias("kind"), F.col("host").alias("from"), F.col("target").alias("to"), "share")
+    backward = shares.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("host").alias("to"), "share")
+    edges = written(forward.union(backward), "host-edges")
     own = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "own"))
-    linked = edges.select("kind", F.col("from").alias("host")).distinct().withColumn("linked", F.lit(True))
-    scores = written(own.join(linked, ["kind", "host"], "left").select("kind", "host", "own", F.coalesce("linked", F.lit(False)).alias("linked"), F.col("own").alias("score"), F.lit(1.0).alias("change")), "host-scores")
+    scores = written(own.select("kind", "host", "own", F.col("own").alias("score"), F.lit(1.0).alias("change")), "host-scores")
     for _ in range(MAX_STEPS):
         sent = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["from"])).groupBy(scores["kind"], F.col("to").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("got"))
-        # A host that sends nothing on keeps its score itself.
-        got = F.coalesce("got", F.lit(0.0)) + F.when(F.col("linked"), 0.0).otherwise(F.col("score"))
-        new = (1 - DAMPING) * F.col("own") + DAMPING * got
-        scores = written(scores.join(sent, ["kind", "host"], "left").select("kind", "host", "own", "linked", new.alias("score"), F.abs(new - F.col("score")).alias("change")), "host-scores")
+        new = F.col("own") + (1 - F.col("own")) * DAMPING * F.coalesce("got", F.lit(0.0))
+        scores = written(scores.join(sent, ["kind", "host"], "left").select("kind", "host", "own", new.alias("score"), F.abs(new - F.col("score")).alias("change")), "host-scores")
         if (scores.agg(F.max("change")).first()[0] or 0) <= SETTLED:
             break
     return scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "distrust")])
