@@ -48,6 +48,13 @@ def test_all_hosts_that_link_to_a_blocked_one_are_blocked(spark):
     assert found == {0: "block", 1: "allow", 2: "allow"} | {i: "block" for i in range(10, 20)}
 
 
+def test_distrust_spreads_until_it_has_settled(spark):
+    seeds = spark.range(34).selectExpr("cast(id as string) as host", "0.0D as trust", "if(id = 0, 1.0D, 0.0D) as distrust")
+    links = spark.range(1, 34).selectExpr("cast(id as string) as host", "cast(id - 1 as string) as target", "1L as links")
+    found = {int(r["host"]): r["distrust"] for r in url_trust.spread(seeds, links).collect()}
+    assert found == pytest.approx({i: url_trust.DAMPING**i for i in range(34)}, abs=1e-3)
+
+
 @pytest.fixture()
 def vectors(spark):
     rng = np.random.default_rng(5)

@@ -20,7 +20,6 @@ from thermocast.llm.tables import written
 
 #: What is left of a score after each link.
 DAMPING = 0.85
-MAX_STEPS = 30
 #: Scores have settled if none moves by more.
 SETTLED = 1e-4
 BLOCK_ABOVE = 0.5
@@ -83,12 +82,12 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     edges = written(forward.union(backward), "host-edges")
     own = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "own"))
     scores = written(own.select("kind", "host", "own", F.col("own").alias("score"), F.lit(1.0).alias("change")), "host-scores")
-    for _ in range(MAX_STEPS):
+    settled = False
+    while not settled:  # each step damps what still moves
         sent = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["from"])).groupBy(scores["kind"], F.col("to").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("got"))
         new = F.col("own") + (1 - F.col("own")) * DAMPING * F.coalesce("got", F.lit(0.0))
         scores = written(scores.join(sent, ["kind", "host"], "left").select("kind", "host", "own", new.alias("score"), F.abs(new - F.col("score")).alias("change")), "host-scores")
-        if (scores.agg(F.max("change")).first()[0] or 0) <= SETTLED:
-            break
+        settled = (scores.agg(F.max("change")).first()[0] or 0) <= SETTLED
     return scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "distrust")])
 
 
