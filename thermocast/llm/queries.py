@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermocast.llm import language_id, learned_partitions, length_histogram, packing, product_search, sentencepieces, simhash, substring_dedup, url_trust, warc, wordbpe
+from thermocast.llm import language_id, learned_partitions, length_histogram, line_dedup, packing, product_search, sentencepieces, simhash, spelling_variants, substring_dedup, url_trust, warc, whitening, wordbpe
 from thermocast.llm.tables import table, written
 from thermocast.llm.url_trust import Rule
 from thermocast.llm.vectors import usable
@@ -84,3 +84,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").where(usable(F.col("embedding"), zero=False))
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     return learned_partitions.nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the documents with its near words and its commonest form."""
+    words = spelling_variants.count_words(table(spark, folder, "documents"))
+    return spelling_variants.group_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 largest whitened components of every embedding, taken in steps of 1/64."""
+    vectors = table(spark, folder, "embeddings").where(usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    return whitening.whiten(vectors.select("vec_id", steps.alias("vector")), components=32)
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier one holds."""
+    kept = line_dedup.remove_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
