@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
-from thermocast.operators import archive, baselines, buckets, features, lateness, outages, profiles, readings, requests, split, stumps
+from thermocast.operators import archive, baselines, buckets, features, history, lateness, outages, profiles, readings, request_context as context, requests, site_behaviour, split, stumps, time_weighted
 from thermocast.plans import model as model_plan
 from thermocast.plans import incremental, prepare, published, retraining, scoring, site_series, training
 from thermocast.session import join_path, new_run_dir
@@ -164,9 +164,35 @@ def clean_site_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).features
 
 
+def time_weighted_bucket_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-site feature table with each value weighted by the time it stood."""
+    path = join_path(new_run_dir(spark, "time_weighted_bucket_means"), "features")
+    time_weighted.time_weighted_bucket_means(_readings(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day that best divides each site's indoor temperatures into two levels."""
+    return site_behaviour.level_shifts(_readings(spark, tables_dir))
+
+
+def site_thermal_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each site's indoor temperature follows the outdoor one."""
+    return site_behaviour.site_thermal_response(_readings(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- uploads
 
 
+def site_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history per site from live readings and uploaded files; lines without a valid time go to quarantine."""
+    run = new_run_dir(spark, "site_history")
+    found = history.measurements(_readings(spark, tables_dir), _lines(spark, tables_dir))
+    history.unusable_measurements(found).write.parquet(join_path(run, "quarantine"))
+    history.site_history(found).write.parquet(join_path(run, "history"))
+    return spark.read.parquet(join_path(run, "history"))
+
+
 def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded CSV lines as a typed readings table, fields bound by position."""
     run = new_run_dir(spark, "ingest_uploads")
@@ -216,6 +242,11 @@ def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.validate_requests(_requests(spark, tables_dir))
 
 
+def request_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of its site when each request was asked."""
+    return context.request_context(_requests(spark, tables_dir), _readings(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- feature archive
 
 

@@ -57,17 +57,29 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("body", line_body("line")).where((F.col("line_no") > 1) & (F.col("body") != ""))
 
 
+def _parsed(rows: DataFrame) -> DataFrame:
+    """Adds the four fields of each line's ``body``, bound by position."""
+    fields = [F.get(F.split(F.col("body"), ",", -1), i) for i in range(4)]
+    return rows.withColumns(dict(zip(READING_FIELDS, (unquote(fields[0]), *map(parse_number, fields[1:])))))
+
+
 def ingest_uploads(lines: DataFrame) -> DataFrame:
     """Typed readings from uploaded lines: ``file_id`` and the four positional fields."""
-    rows = data_lines(lines).withColumn("_fields", F.split(F.col("body"), ",", -1))
-    fields = [F.get(F.col("_fields"), i) for i in range(4)]
-    return rows.select(
-        "file_id",
-        unquote(fields[0]).alias("ts_text"),
-        parse_number(fields[1]).alias("outdoor_temp"),
-        parse_number(fields[2]).alias("indoor_temp"),
-        parse_number(fields[3]).alias("energy"),
-    )
+    return _parsed(data_lines(lines)).select("file_id", *READING_FIELDS)
+
+
+def upload_measurements(lines: DataFrame) -> DataFrame:
+    """Like ``ingest_uploads``, but each file is read by its own header.
+
+    Files that list indoor before outdoor have these two put right, and in files without a
+    header the first line is data too.  Returns ``site_id``, ``file_id``, ``line_no`` and the four fields.
+    """
+    status = file_header_status(lines).select("file_id", "header_status")
+    rows = lines.withColumn("body", line_body("line")).where("body <> ''").join(status, "file_id")
+    rows = _parsed(rows.where("line_no > 1 or header_status = 'missing'"))
+    swapped = F.col("header_status") == "swapped"
+    right = {a: F.when(swapped, F.col(b)).otherwise(F.col(a)) for a, b in (("outdoor_temp", "indoor_temp"), ("indoor_temp", "outdoor_temp"))}
+    return rows.withColumns(right).select("site_id", "file_id", "line_no", *READING_FIELDS)
 
 
 def header_status(line: Column | str = "line") -> Column:
