@@ -94,3 +94,11 @@ def test_compaction_leaves_the_table_and_its_history_as_they_were(spark, scratch
     assert _rows(log.current()) == [(1, "d"), (2, "b2"), (3, "d"), (4, "c")]
     assert _rows(log.current(before=2)) == [(1, "a"), (2, "a")]
     assert _rows(log.current(before=4)) == [(1, "a"), (2, "b2"), (4, "c")]
+
+
+def test_readings_without_arrival_time_are_merged_first(spark, readings, scratch):
+    undated = readings.withColumn("received_at", F.when(F.col("reading_id") % 9 > 0, F.col("received_at")))
+    for rows in (undated, undated.where("received_at is null")):
+        base = os.path.join(scratch, str(rows.count()))
+        log = incremental.apply_daily_batches(spark, rows, base + "-t", base + "-q", days_per_commit=400, closed_through=incremental.ALL_DAYS)
+        assert _rows(incremental.feature_table(log)) == _rows(site_features(rows).select(*incremental.FEATURE_COLUMNS))

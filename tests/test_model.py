@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from thermocast.operators.baselines import baseline_rmse
 from thermocast.operators.split import with_folds
 from thermocast.plans.model import fit_model, load_model, predict, save_model
+from thermocast.plans.intervals import answer_with_ranges, half_width, train_with_ranges
 from thermocast.plans.retraining import compare_with_current, forecast_backtest
 from thermocast.plans.scoring import answer_requests, compare_saved_model, score_requests
 from thermocast.plans.site_series import complete_indoor_series, monthly_model_errors
@@ -127,6 +128,32 @@ def test_backtest_learns_from_the_past_only(spark):
     assert forecast_backtest(spark, spark.createDataFrame([], columns), tiny).count() == 0
 
 
+def test_backtest_of_a_past_too_short_to_tune_on(spark):
+    columns = "site_id long, bucket_date string, week_day int, day_period int, norm_indoor double, norm_outdoor double"
+    rows = [(1, f"{half}-{day:02}", day % 7 + 1, day % 4 + 1, 0.5 + day / 100, day / 10) for half, days in (("2023-05", 1), ("2023-11", 8), ("2024-02", 3)) for day in range(1, days + 1)]
+    report = forecast_backtest(spark, spark.createDataFrame(rows, columns), ModelSettings(depth_grid=(2, 3), rounds_grid=(2,))).collect()
+    assert [(r["half_year"], r["train_rows"], r["test_rows"]) for r in report] == [("2023-H2", 1, 8), ("2024-H1", 9, 3)]
+    assert all(r["rmse_degrees"] >= 0 for r in report)
+
+
+def test_ranges_hold_the_promised_share(spark, small_tables, scratch):
+    archive = spark.read.parquet(f"{small_tables}/feature_archive.parquet")
+    path = os.path.join(scratch, "model")
+    tested = train_with_ranges(spark, archive, path, os.path.join(scratch, "holdout.csv"), settings=ModelSettings(depth_grid=(2,), rounds_grid=(10,)))
+    inside = F.avg(F.col("norm_indoor").between(F.col("lower"), F.col("upper")).cast("int"))
+    n, share = tested.agg(F.count("*"), inside).first()
+    assert n > 30 and abs(share - 0.9) < 4 * (0.09 / n * 2) ** 0.5 + 1 / n
+    requests = spark.read.parquet(f"{small_tables}/scoring_requests.parquet")
+    answers = answer_with_ranges(spark, requests, path)
+    width = tested.selectExpr("84 * (upper - lower)").first()[0]
+    assert answers.count() > 0 and answers.where(F.abs(F.expr("highest_indoor_temp - lowest_indoor_temp") - width) > 1e-9).count() == 0
+
+
+def test_reach_of_ranges(spark):
+    errors = lambda n: spark.range(1, n + 1).selectExpr("cast(id as double) as error")
+    assert [half_width(errors(n), 0.9) for n in (0, 1, 9, 10, 99)] == [(None, 0), (1.0, 1), (9.0, 9), (10.0, 10), (90.0, 99)]
+
+
 def test_only_a_better_model_is_promoted(spark, run, small_tables):
     archive = spark.read.parquet(f"{small_tables}/feature_archive.parquet").where("norm_indoor is not null and norm_outdoor is not null")
     same = compare_with_current(spark, run.fitted, run.fitted, (5, 7), archive).collect()

@@ -23,7 +23,7 @@ from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
 from thermocast.operators import archive, baselines, buckets, features, history, lateness, outages, profiles, readings, request_context as context, requests, site_behaviour, split, stumps, time_weighted
 from thermocast.plans import model as model_plan
-from thermocast.plans import incremental, prepare, published, retraining, scoring, site_series, training
+from thermocast.plans import incremental, intervals, prepare, published, retraining, scoring, site_series, training
 from thermocast.session import join_path, new_run_dir
 from thermocast.settings import DEFAULT_SETTINGS
 from thermocast.sources import uploads
@@ -435,6 +435,15 @@ def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).answers
 
 
+def prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows with ranges that hold nine in ten of them; every valid request is answered with its range."""
+    run = new_run_dir(spark, "prediction_intervals")
+    model_path = join_path(run, "model")
+    tested = intervals.train_with_ranges(spark, _archive(spark, tables_dir), model_path, join_path(run, "holdout.csv"))
+    intervals.answer_with_ranges(spark, _requests(spark, tables_dir), model_path).write.parquet(join_path(run, "answers"))
+    return tested
+
+
 def fill_missing_indoor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's indoor temperatures, with the saved model's estimate where only outdoor was measured."""
     fitted = model_plan.load_model(spark, trained_archive_model(spark, tables_dir).model_path)

@@ -41,8 +41,23 @@ FEATURE_COLUMNS = ("site_id", "date", "week_day", "day_period", "norm_indoor", "
 STAT_COLUMNS = ("n_indoor", "sum_indoor", "n_outdoor", "sum_outdoor")
 
 
-def _day_id(col) -> F.Column:
-    return F.date_format(col, "yyyyMMdd").cast("long")
+#: The batch of readings without an arrival time; it comes before all days.
+UNDATED = 1
+
+
+def _arrival_day() -> F.Column:
+    return F.coalesce(F.date_format(F.to_date("received_at"), "yyyyMMdd").cast("long"), F.lit(UNDATED))
+
+
+def _arrived_on(days: Sequence[int]) -> F.Column:
+    """Readings from the first to the last of ``days``, as plain comparisons that Parquet can answer from its statistics."""
+    undated, dated = F.col("received_at").isNull() & F.lit(UNDATED in days), [d for d in days if d != UNDATED]
+    if not dated:
+        return undated
+    start = F.lit(_day_start(min(dated))).cast("timestamp_ntz")
+    end = F.date_add(F.lit(_day_start(max(dated))).cast("timestamp_ntz").cast("date"), 1).cast("timestamp_ntz")
+    within = (F.col("received_at") >= start) & (F.col("received_at") < end)
+    return within | undated if UNDATED in days else within
 
 
 def _day_start(day: int) -> str:
@@ -52,7 +67,7 @@ def _day_start(day: int) -> str:
 
 def _batch_stats(rows: DataFrame, settings: ModelSettings) -> DataFrame:
     """Per bucket and arrival day: counts and sums of the non-null temperatures."""
-    valid = valid_readings(rows, settings).withColumn(BATCH, _day_id(F.to_date("received_at")))
+    valid = valid_readings(rows, settings).withColumn(BATCH, _arrival_day())
     return valid.groupBy(*BUCKET_KEYS, BATCH).agg(
         F.count("indoor_temp").alias("n_indoor"),
         F.sum("indoor_temp").alias("sum_indoor"),
@@ -83,9 +98,10 @@ def pending_days(readings: DataFrame, log: KeyedChangeLog, closed_through: int |
 
     The newest day may still receive readings, so it waits until a later one is
     there or ``closed_through`` names it or a later day.
+    Readings without an arrival time are one such day of their own, the oldest.
     Only the distinct days reach the driver: a list as long as the calendar span.
     """
-    days = readings.select(_day_id(F.to_date("received_at")).alias("d")).distinct().collect()
+    days = readings.select(_arrival_day().alias("d")).distinct().collect()
     days, done = [int(r["d"]) for r in days], log.applied()
     newest = max(days, default=0)
     return sorted(d for d in days if d not in done and d <= (closed_through or newest - 1))
@@ -100,14 +116,9 @@ def apply_days(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Merge the readings that arrived on ``days`` into the table, one batch per day."""
-    first, last = min(days), max(days)
-    arrival = _day_id(F.to_date("received_at"))
-    # A plain range on received_at, which Parquet can answer from row-group statistics.
-    start = F.lit(_day_start(first)).cast("timestamp_ntz")
-    end = F.date_add(F.lit(_day_start(last)).cast("timestamp_ntz").cast("date"), 1).cast("timestamp_ntz")
-    rows = readings.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    first, rows = min(days), readings.where(_arrived_on(days))
     attempt = new_attempt()
-    quarantine_rows(rows.withColumn(BATCH, arrival), ("reading_id", "received_at", BATCH)).write.mode(
+    quarantine_rows(rows.withColumn(BATCH, _arrival_day()), ("reading_id", "received_at", BATCH)).write.mode(
         "errorifexists"
     ).parquet(attempt_path(quarantine_path, first, attempt))
     stats = _batch_stats(rows, settings)

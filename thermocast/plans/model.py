@@ -20,6 +20,7 @@ bounds and period edges the model was trained with.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -36,6 +37,8 @@ from thermocast.operators.features import INDEXED_FEATURES, assembler, indexer
 from thermocast.session import join_path, path_exists
 from thermocast.settings import DEFAULT_SETTINGS, SETTINGS_SCHEMA, ModelSettings
 
+log = logging.getLogger(__name__)
+
 PIPELINE_DIR = "pipeline"
 SETTINGS_DIR = "settings"
 TUNING_DIR = "tuning"
@@ -142,6 +145,9 @@ def fit_model(
     works on several at once; each holds its own binned copy of the training rows.
     The lowest mean RMSE wins, the earlier candidate on ties.  The transformed
     training rows are cached for the duration of the fit and released after.
+
+    Where a fold is empty, or leaves fewer rows than a feature has categories, nothing can
+    be compared: the first candidate is fitted, and ``candidates`` is empty.
     """
     cached = train.cache()
     data = None
@@ -159,15 +165,19 @@ def fit_model(
             return evaluator.evaluate(model.transform(held))
 
         spark_session = train.sparkSession
-        jobs = [(k, d, r) for k in range(settings.num_folds) for d, r in grid]
+        sizes = {r[fold_col]: r["count"] for r in data.groupBy(fold_col).count().collect()}
+        categories = max(map(len, prep.stages[1].categoryMaps.values()), default=1)
+        tunable = all(k in sizes and sum(sizes.values()) - sizes[k] >= categories for k in range(settings.num_folds))
+        if not tunable:
+            log.warning("too few training rows to tune on (%d): fitting depth %d with %d rounds", sum(sizes.values()), *grid[0])
+        jobs = [(k, d, r) for k in range(settings.num_folds) for d, r in grid] if tunable else []
         with ThreadPoolExecutor(max_workers=parallelism or PARALLEL_FITS) as pool:
             scores = list(pool.map(inheritable_thread_target(spark_session)(score), jobs))
         candidates = []
-        for d, r in grid:
+        for d, r in grid if tunable else ():
             per_fold = [s for (k, dd, rr), s in zip(jobs, scores) if (dd, rr) == (d, r)]
             candidates.append((d, r, sum(per_fold) / len(per_fold)))
-        best_rmse = min(c[2] for c in candidates)
-        depth, rounds = next((d, r) for d, r, m in candidates if m == best_rmse)
+        depth, rounds, _ = min(candidates, key=lambda c: c[2], default=(*grid[0], None))
         best = gbt_estimator(settings, maxDepth=depth, maxIter=rounds).fit(data)
     finally:
         if data is not None:
@@ -180,7 +190,7 @@ def fit_model(
 
 def candidates_frame(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     """The tuning table: one row per candidate, ``is_best`` on the lowest mean RMSE (first on ties)."""
-    best = fitted.best
+    best = fitted.best if fitted.candidates else None
     rows = [(d, i, s, (d, i) == best) for d, i, s in fitted.candidates]
     return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
 
