@@ -3,8 +3,8 @@
 Candidates are sorted by length and cut into buckets, longest first.  A query's
 products with one bucket of long vectors give it a score that its results must at
 least reach.  Divided by the lengths of the query and of a bucket's longest vector,
-this becomes a cosine that the bucket's vectors must reach.  Above 1, the bucket is
-skipped.  A high cosine confines each coordinate of a vector to a range around the
+this becomes a cosine that the bucket's vectors must reach.  Above 1, the query never
+goes to the bucket.  A high cosine confines each coordinate of a vector to a range around the
 query's own, and a low one only asks for enough length.  What is left is multiplied
 out.
 """
@@ -26,6 +26,8 @@ COORDINATE_COSINE = 0.3
 #: A query's largest coordinates, whose ranges are tested.
 COORDINATES = 4
 QUERY_ROWS = 512
+#: Every task holds the lengths of all buckets, so these grow when there would be more than so many.
+MAX_BUCKETS = 1_000_000
 ROUNDING = 1e-9
 
 FOUND = "query_id long, vec_id long, score double"
@@ -69,6 +71,13 @@ class Bucket:
         return left
 
 
+def longest_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The length of the longest vector in each bucket."""
+    for batch in batches:
+        lengths = [np.linalg.norm(unpack(*row)[1], axis=1).max() for row in zip(batch["ids"], batch["vectors"])]
+        yield pd.DataFrame({"part": batch["part"], "longest": np.array(lengths, dtype=np.float64)})
+
+
 def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
     """Each query's ``k`` largest inner products with all candidates but itself.
 
@@ -84,20 +93,27 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -> Data
     length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     # Equal lengths are dealt out by id, so that one length can fill many buckets.
     ordered = candidates.withColumn("length", length).repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
-    buckets = written(blocks(ordered.withColumn("part", F.lit(0)), dimensions).withColumn("part", F.monotonically_increasing_id()), "product-buckets")
+    packed = blocks(ordered.withColumn("part", F.lit(0)), dimensions, max(BLOCK_ROWS, -(-longest[1] // MAX_BUCKETS)))
+    buckets = written(packed.withColumn("part", F.monotonically_increasing_id()), "product-buckets")
+    reach = buckets.mapInPandas(longest_vectors, "part long, longest double").toPandas()
     first = candidates.withColumn("length", length).orderBy(F.desc("length"), "vec_id").limit(BLOCK_ROWS).toPandas()
-    seed = queries.sparkSession.sparkContext.broadcast((first["vec_id"].to_numpy(np.int64), matrix(first["vector"], dimensions)))
+    seed = queries.sparkSession.sparkContext.broadcast((first["vec_id"].to_numpy(np.int64), matrix(first["vector"], dimensions), reach))
 
     def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Packs queries with the score that each must at least reach."""
-        ids, vectors = seed.value
+        """Packs queries with the score that each must at least reach, once for every bucket long enough to reach it."""
+        ids, vectors, buckets = seed.value
         for batch in batches:
             for at in range(0, len(batch), QUERY_ROWS):
                 some = batch.iloc[at : at + QUERY_ROWS]
                 own, q = some["vec_id"].to_numpy(np.int64), matrix(some["vector"], dimensions)
                 scores = np.where(own[:, None] == ids[None, :], -np.inf, q @ vectors.T)
                 least = np.partition(scores, scores.shape[1] - k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(own), -np.inf)
-                yield pd.DataFrame({"query_ids": [own.tobytes()], "queries": [q.tobytes()], "least": [least.tobytes()]})
+                # A product may come out a little smaller when it is taken again, among other vectors.
+                most = np.linalg.norm(q, axis=1)[:, None] * buckets["longest"].to_numpy()
+                least = least - ROUNDING * most.max(axis=1, initial=0.0)
+                for part, able in zip(buckets["part"], (most * (1 + ROUNDING) >= least[:, None]).T):
+                    if able.any():
+                        yield pd.DataFrame({"part": [part], "query_ids": [own[able].tobytes()], "queries": [q[able].tobytes()], "least": [least[able].tobytes()]})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,7 +130,5 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int = 20) -> Data
                 if found:
                     yield pd.concat(found)
 
-    packed = queries.mapInPandas(start, "query_ids binary, queries binary, least binary")
-    numbers = buckets.select("part")
-    packed = packed.withColumn("part", F.explode(F.array(*[F.lit(r["part"]) for r in numbers.collect()]))) if longest[1] else packed.withColumn("part", F.lit(0))
-    return best(packed.join(buckets, "part").mapInPandas(search, FOUND), k, F.desc("score"))
+    asked = queries.mapInPandas(start, "part long, query_ids binary, queries binary, least binary")
+    return best(asked.join(buckets, "part").mapInPandas(search, FOUND), k, F.desc("score"))
