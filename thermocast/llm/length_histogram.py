@@ -7,7 +7,7 @@ it, how many tokens are left after truncation, and where each quantile lies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -32,8 +32,8 @@ def document_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.select("text").mapInPandas(run, "n_tokens long")
 
 
-def length_histogram(lengths: DataFrame) -> DataFrame:
-    """One row for each length that occurs, with sums over all documents.
+def length_histogram(lengths: DataFrame, limits: Sequence[int] = ()) -> DataFrame:
+    """One row for each length that occurs, and for each of ``limits``, with sums over all documents.
 
     ``lengths`` needs n_tokens; other columns are ignored, and so are null lengths.
     Returns n_tokens (the context limit), documents of exactly that length,
@@ -42,7 +42,11 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     tokens_total, and quantile (the share of documents up to this length).  No
     documents give no rows.
     """
-    counts = written(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents")), "length-histogram")
+    counts = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    if limits:
+        asked = lengths.sparkSession.createDataFrame([(limit, 0) for limit in limits], "n_tokens long, documents long")
+        counts = counts.union(asked).groupBy("n_tokens").agg(F.sum("documents").alias("documents"))
+    counts = written(counts, "length-histogram")
     counts = counts.withColumns({"range": F.floor(F.col("n_tokens") / RANGE), "tokens": F.col("n_tokens") * F.col("documents")})
     sums = counts.groupBy("range").agg(F.sum("documents").alias("range_documents"), F.sum("tokens").alias("range_tokens"))
     # One row for each RANGE lengths: a few thousand even for texts of millions of tokens.
@@ -59,7 +63,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     up_to = F.col("documents_before") + F.sum("documents").over(within)
     tokens = F.col("tokens_before") + F.sum("tokens").over(within)
     return (
-        counts.join(sums, "range")
+        counts.join(sums.where("documents_total > 0"), "range")
         .withColumns({"documents_up_to": up_to, "tokens_within": tokens})
         .select(
             "n_tokens",

@@ -13,6 +13,8 @@ from thermocast.session import new_run_dir
 
 #: Languages are learned from two thirds of the documents; the rest measures the model.
 FOLDS, HELD_OUT = 3, 1
+#: Context lengths that models are commonly trained with.
+CONTEXT_LIMITS = tuple(1 << k for k in range(9, 18))
 URL_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
 
@@ -42,7 +44,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals, truncated totals and quantiles for every context limit."""
     lengths = length_histogram.document_lengths(table(spark, folder, "documents"), wordbpe.default_path())
-    return length_histogram.length_histogram(lengths)
+    return length_histogram.length_histogram(lengths, CONTEXT_LIMITS)
 
 
 def largest_products(spark: SparkSession, folder: str) -> DataFrame:
