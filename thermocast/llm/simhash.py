@@ -22,7 +22,8 @@ from thermocast.llm.components import connected_components
 from thermocast.llm.tables import written
 
 BITS = 64
-SEGMENT_BITS = 2
+#: The shorter the segments, the fewer fingerprints share a cell by chance.
+SEGMENT_BITS = 1
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -62,7 +63,7 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
 
 def _cells(first: int, last: int) -> tuple[Column, Column]:
     """A fingerprint's cell over the segments first to last-1, and that cell with all cells one step up."""
-    base = (1 << SEGMENT_BITS) - 1
+    base = SEGMENT_BITS + 1
     mask = F.lit((1 << SEGMENT_BITS) - 1).cast("long")
     counts = [F.bit_count(F.shiftright("fingerprint", SEGMENT_BITS * i).bitwiseAND(mask)) for i in range(first, last)]
     cell = sum((count * F.lit(base**i).cast("long") for i, count in enumerate(counts)), F.lit(0).cast("long"))
