@@ -96,14 +96,17 @@ def record(record_id: int, page_id: int | None, url: str | None, payload: bytes,
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     block = http + payload if refers_to is None else http
+    # Only one response holds a payload, so its digest and page tell revisits the name of the record.
+    holder = page_id if refers_to is None else refers_to
+    payload_name = f"<urn:payload:{digest}:{holder}>"
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:record:{record_id}>",
+        "WARC-Record-ID": payload_name if refers_to is None and page_id is not None else f"<urn:record:{record_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else json.dumps(url)[1:-1],
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Profile": None if refers_to is None else IDENTICAL,
-        "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
+        "WARC-Refers-To": None if refers_to is None else payload_name,
         "X-Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
@@ -126,7 +129,7 @@ def parse(data: bytes) -> dict:
         "page_id": int(fields["X-Page-ID"]) if "X-Page-ID" in fields else None,
         "url": None if target is None else json.loads(f'"{target}"'),
         "record_type": fields["WARC-Type"],
-        "refers_to": int(refers_to[len("<urn:page:") : -1]) if refers_to else None,
+        "refers_to": int(refers_to[:-1].rpartition(":")[2]) if refers_to else None,
         "payload_digest": digest,
         "payload": payload,
     }
