@@ -75,6 +75,23 @@ def test_largest_products_are_exact(vectors):
         assert [found[q, n + 1] for n in range(20)] == [(i, scores[i]) for i in order]
 
 
+def test_largest_products_of_fractions_are_all_there(spark):
+    rng = np.random.default_rng(9)
+    whole = rng.standard_normal((5000, 24)) * rng.uniform(0.2, 3, (5000, 1))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(whole)], "vec_id long, vector array<double>")
+    found = {(r["query_id"], r["rank"]): r["vec_id"] for r in product_search.top_products(frame.where("vec_id % 20 = 0"), frame, 20).collect()}
+    for q in range(0, 5000, 20):
+        scores = whole @ whole[q]
+        scores[q] = -np.inf
+        assert [found[q, n + 1] for n in range(20)] == np.argsort(-scores)[:20].tolist()
+
+
+def test_revisits_name_the_record_that_holds_their_page():
+    names = lambda data: dict(line.split(": ", 1) for line in data.partition(b"\r\n\r\n")[0].decode().split("\r\n")[1:])
+    response, revisit = (names(warc.record(n, page, None, b"same", refers_to, "")) for n, page, refers_to in ((1, 9, None), (2, 4, 9)))
+    assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"] != revisit["WARC-Record-ID"]
+
+
 def test_nearest_neighbours_are_mostly_found(vectors):
     whole, frame = vectors
     found = learned_partitions.nearest_neighbours(frame.where("vec_id % 50 = 0"), frame, 10).collect()

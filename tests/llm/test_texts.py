@@ -123,6 +123,14 @@ def test_length_histogram_answers_every_limit(spark):
         assert r["tokens_total"] == sum(lengths) and r["quantile"] == pytest.approx(sum(x <= n for x in lengths) / len(lengths))
 
 
+def test_length_histogram_answers_limits_that_no_document_has(spark):
+    frame = spark.createDataFrame([(5,), (3000,)], "n_tokens long")
+    found = {r["n_tokens"]: r for r in length_histogram.length_histogram(frame, [2048, 3000]).collect()}
+    assert sorted(found) == [5, 2048, 3000]
+    assert (found[2048]["documents"], found[2048]["documents_longer"], found[2048]["tokens_truncated"], found[2048]["quantile"]) == (0, 1, 2053, 0.5)
+    assert length_histogram.length_histogram(frame.limit(0), [2048]).count() == 0
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     make = lambda sounds: " ".join("".join(rng.choices(sounds, k=3)) for _ in range(30))
