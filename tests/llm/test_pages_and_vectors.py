@@ -92,7 +92,9 @@ def test_revisits_name_the_record_that_holds_their_page():
     assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"] != revisit["WARC-Record-ID"]
 
 
-def test_nearest_neighbours_are_mostly_found(vectors):
+@pytest.mark.parametrize("slice_rows", [200_000, 50])
+def test_nearest_neighbours_are_mostly_found(vectors, monkeypatch, slice_rows):
+    monkeypatch.setattr(learned_partitions, "SLICE_ROWS", slice_rows)
     whole, frame = vectors
     found = learned_partitions.nearest_neighbours(frame.where("vec_id % 50 = 0"), frame, 10).collect()
     hits = 0

@@ -28,6 +28,8 @@ NEIGHBOURS = 10
 #: Queries go to as many parts as find this share of the sample's own neighbours.
 SAMPLE_RECALL = 0.97
 QUERY_ROWS = 512
+#: Parts with more vectors than about this are searched by several tasks.
+SLICE_ROWS = 200_000
 
 FOUND = "query_id long, vec_id long, score double"
 
@@ -145,10 +147,14 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, s
     sample = candidates.select("vector") if rows <= sample_rows else candidates.select("vector").sample(sample_rows / rows, seed=7)
     router = candidates.sparkSession.sparkContext.broadcast(fit(matrix(sample.toPandas()["vector"], dimensions)))
 
+    parts = router.value.out.shape[1]
+    slices = -(-rows // (parts * SLICE_ROWS)) or 1
+
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(part=router.value.parts(matrix(batch["vector"], dimensions), 1)[:, 0])
+                part = router.value.parts(matrix(batch["vector"], dimensions), 1)[:, 0]
+                yield batch.assign(part=part * slices + pd.util.hash_array(batch["vec_id"].to_numpy()) % slices)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,7 +164,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, s
                 parts = router.value.parts(vectors, router.value.probes)
                 for part in np.unique(parts):
                     own = (parts == part).any(axis=1)
-                    yield pd.DataFrame({"part": [part], "query_ids": [ids[own].tobytes()], "queries": [vectors[own].tobytes()]})
+                    yield pd.DataFrame({"part": part * slices + np.arange(slices), "query_ids": ids[own].tobytes(), "queries": vectors[own].tobytes()})
 
     def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
