@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     unsure = dealt.applyInPandas(lambda rows: suspected(rows), DIGESTS)
     suspects = unsure.union(digests.where("known")).select("high", "low", "doc")
     first = suspects.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    later = suspects.join(first.drop("last"), ["high", "low"]).where("doc > first").distinct()
+    later = suspects.join(first.drop("last"), ["high", "low"]).where("doc > first")
     return later.groupBy("doc").agg(F.collect_list(F.struct("high", "low")).alias("lines"))
 
 
