@@ -79,9 +79,10 @@ def repeated_lines(docs: DataFrame, least: int = 10) -> DataFrame:
     # Digests are spread evenly, and so are the ranges.
     dealt = digests.where("not known").groupBy(F.pmod("high", F.lit(filters)).alias("filter"))
     unsure = dealt.applyInPandas(lambda rows: suspected(rows), DIGESTS)
-    suspects = unsure.union(digests.where("known")).select("high", "low", "doc")
+    suspects = written(unsure.union(digests.where("known")).select("high", "low", "doc"), "suspected-lines")
     first = suspects.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    later = suspects.join(first.drop("last"), ["high", "low"]).where("doc > first")
+    # Between two written tables, Spark splits the join of a very common line over several tasks.
+    later = suspects.join(written(first.drop("last"), "first-lines"), ["high", "low"]).where("doc > first")
     return later.groupBy("doc").agg(F.collect_list(F.struct("high", "low")).alias("lines"))
 
 
