@@ -27,8 +27,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermocast.llm.tables import written
-
 #: Two rounds give symbols that, with their neighbours, span six or seven words.
 ROUNDS = 2
 #: Texts are taken together up to so many characters.
@@ -37,8 +35,8 @@ CHARS_AT_ONCE = 1_500_000
 BASE = 0x9E3779B97F4A7C15
 #: Symbols with more windows than about this are too common to file windows under.
 MANY_WINDOWS = 50_000
-#: In a very large corpus, so are only those with more than this share of all windows: a million at most.
-MANY_SHARE = 1e-6
+#: In a very large corpus, only so many of the commonest count, since every task holds their list.
+MOST_SYMBOLS = 1_000_000
 #: The share of the texts in which common symbols are counted.
 SAMPLED = 0.01
 #: Of texts with more characters, a part is sampled instead of a few whole ones.
@@ -215,17 +213,13 @@ def _file(docs: DataFrame, window: int, common: np.ndarray) -> DataFrame:
 
 
 def common_symbols(docs: DataFrame, window: int) -> np.ndarray:
-    """Symbols under which a sample of the texts suggests too many windows.
-
-    Every task holds this list, which the share of all windows that a symbol needs keeps short.
-    """
+    """The commonest symbols under which a sample of the texts suggests more than ``MANY_WINDOWS`` windows."""
     length, chance = F.length("text"), F.rand(7)
     part = F.substr("text", (chance * (1 - SAMPLED) * length).cast("int") + 1, F.ceil(length * SAMPLED).cast("int"))
     sample = docs.withColumn("text", F.when(length > LONG_TEXT, part).when(chance < SAMPLED, F.col("text"))).where("text is not null")
     counts = _file(sample, window, np.zeros(0, dtype=np.uint64)).where("hashes is not null").groupBy("key").agg(F.sum("windows").alias("windows"))
-    counts = written(counts, "window-counts")
-    limit = max(MANY_WINDOWS * SAMPLED, (counts.agg(F.sum("windows")).first()[0] or 0) * MANY_SHARE)
-    return np.array([r["key"] for r in counts.where(F.col("windows") > limit).select("key").collect()], dtype=np.int64).view(np.uint64)
+    common = counts.where(F.col("windows") > MANY_WINDOWS * SAMPLED).orderBy(F.desc("windows")).limit(MOST_SYMBOLS)
+    return np.array([r["key"] for r in common.collect()], dtype=np.int64).view(np.uint64)
 
 
 def filed_windows(docs: DataFrame, window: int = 20) -> DataFrame:
