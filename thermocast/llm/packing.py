@@ -15,6 +15,7 @@ documents and no state passes between tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,10 @@ from thermocast.llm.wordbpe import word_ids
 
 #: Quanta are counted in 65536ths of a token.
 FRACTION_BITS = 16
-#: Every task holds one total and one quantum for each source.
-MAX_SOURCES = 10_000
+#: So many of the largest sources have a queue of their own, as has each one with a weight.
+OWN_QUEUES = 1000
+#: All other sources share these queues.  A window has no room for a token of each anyway.
+SHARED_QUEUES = 200
 PIECE_ROWS = 50_000
 
 QUEUED = "doc_id long, queue string, block int, block_start long, doc_tokens long, ids binary"
@@ -60,18 +63,18 @@ class Rounds:
     """Who is served what in each round, from the queues' totals and quanta."""
 
     def __init__(self, totals: list[int], quanta: list[int], sequence_tokens: int) -> None:
-        self.totals, self.quanta, self.sequence_tokens = totals, quanta, sequence_tokens
+        self.totals, self.quanta, self.sequence_tokens = np.array(totals, dtype=np.int64), np.array(quanta, dtype=np.int64), sequence_tokens
 
-    def served(self, queue: int, rounds: np.ndarray) -> np.ndarray:
-        """Tokens that a queue has given in the first so many rounds."""
+    def served(self, queue: int | np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """Tokens that queues have given in the first so many rounds."""
         return np.minimum(self.totals[queue], rounds * self.quanta[queue] >> FRACTION_BITS)
 
-    def round_of(self, queue: int, position: np.ndarray) -> np.ndarray:
+    def round_of(self, queue: np.ndarray, position: np.ndarray) -> np.ndarray:
         """The round that serves the token at a position of a queue."""
         return -(-((position + 1) << FRACTION_BITS) // self.quanta[queue]) - 1
 
-    def pieces(self, queue: int, start: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cuts documents lying at the given places of one queue.
+    def pieces(self, queue: np.ndarray, start: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cuts documents lying at the given places of their queues.
 
         Returns for each piece: the document's index, the piece's start in it, its
         length and its place in the served stream.
@@ -79,12 +82,13 @@ class Rounds:
         first, last = self.round_of(queue, start), self.round_of(queue, start + tokens - 1)
         doc, turn = _expand(last - first + 1)
         turn += first[doc]
-        before = self.served(queue, turn)
+        own = queue[doc]
+        before = self.served(own, turn)
         low = np.maximum(start[doc], before)
-        length = np.minimum((start + tokens)[doc], self.served(queue, turn + 1)) - low
+        length = np.minimum((start + tokens)[doc], self.served(own, turn + 1)) - low
         place = low - before
-        for other in range(len(self.totals)):
-            place += self.served(other, turn + (other < queue))
+        for other in np.flatnonzero(self.totals):
+            place += self.served(other, turn + (other < own))
         # Where a piece runs over the end of a sequence, it is cut there.
         cuts = (place + length - 1) // self.sequence_tokens - place // self.sequence_tokens + 1
         piece, nth = _expand(cuts)
@@ -100,32 +104,29 @@ def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _place(names: list[str], rounds: Rounds):
-    number = {name: i for i, name in enumerate(names)}
-
+def _place(rounds: Rounds):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, docs in batch.groupby("queue", sort=False):
-                start, tokens = (docs["base"] + docs["block_start"]).to_numpy(np.int64), docs["doc_tokens"].to_numpy(np.int64)
-                ids, doc_ids = docs["ids"].to_numpy(), docs["doc_id"].to_numpy()
-                # A few documents at a time: a very long one alone makes many pieces.
-                group = np.cumsum(tokens) // (PIECE_ROWS * 64)
-                for part in np.unique(group):
-                    chosen = np.flatnonzero(group == part)
-                    doc, from_, length, place = rounds.pieces(number[name], start[chosen], tokens[chosen])
-                    doc = chosen[doc]
-                    yield pd.DataFrame(
-                        {
-                            "doc_id": doc_ids[doc],
-                            "start": from_,
-                            "length": length,
-                            "ids": [ids[d][4 * a : 4 * (a + n)] for d, a, n in zip(doc, from_, length)],
-                            "doc_tokens": tokens[doc],
-                            "source": name,
-                            "sequence_id": place // rounds.sequence_tokens,
-                            "offset": place % rounds.sequence_tokens,
-                        }
-                    )
+            start, tokens, number = (batch["base"] + batch["block_start"]).to_numpy(np.int64), batch["doc_tokens"].to_numpy(np.int64), batch["number"].to_numpy(np.int64)
+            ids, doc_ids, sources = batch["ids"].to_numpy(), batch["doc_id"].to_numpy(), batch["queue"].to_numpy()
+            # A few documents at a time: a very long one alone makes many pieces.
+            group = np.cumsum(tokens) // (PIECE_ROWS * 64)
+            for part in np.unique(group):
+                chosen = np.flatnonzero(group == part)
+                doc, from_, length, place = rounds.pieces(number[chosen], start[chosen], tokens[chosen])
+                doc = chosen[doc]
+                yield pd.DataFrame(
+                    {
+                        "doc_id": doc_ids[doc],
+                        "start": from_,
+                        "length": length,
+                        "ids": [ids[d][4 * a : 4 * (a + n)] for d, a, n in zip(doc, from_, length)],
+                        "doc_tokens": tokens[doc],
+                        "source": sources[doc],
+                        "sequence_id": place // rounds.sequence_tokens,
+                        "offset": place % rounds.sequence_tokens,
+                    }
+                )
 
     return run
 
@@ -138,7 +139,8 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 2048, end_
     with ``end_id``, so an empty one still has one token.  ``weights`` gives the
     target share of each source (a source not named gets its share of the corpus);
     without it every sequence follows the corpus's own proportions.  When a queue
-    runs dry, the others go on in their proportions.
+    runs dry, the others go on in their proportions.  Beyond ``OWN_QUEUES`` sources, the
+    small ones without a weight take turns in shared queues, which get their joint share.
 
     Returns one row per piece: doc_id, start (in its document), length, ids
     (little-endian 32-bit integers), doc_tokens, source, sequence_id and offset.
@@ -147,12 +149,19 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = 2048, end_
     queues = docs.select(F.col("doc_id").cast("long"), F.col("text"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("queue"))
     encoded = written(queues.mapInPandas(_encode(tokenizer_path, end_id), QUEUED), "packing-queues")
     blocks = encoded.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
-    totals = {r["queue"]: r["tokens"] for r in blocks.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy("queue").limit(MAX_SOURCES + 1).collect()}
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; pass a coarser source column")
-    corpus = sum(totals.values())
-    shares = [(weights or {}).get(name, tokens / corpus) for name, tokens in totals.items()]
-    quanta = [max(1, round(sequence_tokens * share / sum(shares) * 2**FRACTION_BITS)) for share in shares]
-    before = Window.partitionBy("queue").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    bases = blocks.select("queue", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    return encoded.join(bases, ["queue", "block"]).mapInPandas(_place(list(totals), Rounds(list(totals.values()), quanta, sequence_tokens)), PIECES)
+    largest = blocks.groupBy("queue").agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), "queue").limit(OWN_QUEUES)
+    weights = dict(weights or {})
+    names = sorted({row["queue"] for row in largest.collect()} | set(weights))
+    own = docs.sparkSession.createDataFrame([(name, i) for i, name in enumerate(names)], "queue string, own int")
+    shared = F.lit(len(names)) + F.pmod(F.xxhash64("queue"), F.lit(SHARED_QUEUES))
+    blocks = blocks.join(F.broadcast(own), "queue", "left").withColumn("number", F.coalesce(F.col("own").cast("long"), shared))
+    found = {row["number"]: row["tokens"] for row in blocks.groupBy("number").agg(F.sum("tokens").alias("tokens")).collect()}
+    totals = [found.get(number, 0) for number in range(len(names) + SHARED_QUEUES)]
+    corpus = sum(totals)
+    # A queue without tokens has no share, whatever its weight.
+    shares = [tokens and weights.get(name, tokens / corpus) for name, tokens in zip_longest(names, totals)]
+    whole = sum(shares) or 1
+    quanta = [max(1, round(sequence_tokens * share / whole * 2**FRACTION_BITS)) for share in shares]
+    before = Window.partitionBy("number").orderBy("block", "queue").rowsBetween(Window.unboundedPreceding, -1)
+    bases = blocks.select("queue", "block", "number", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
+    return encoded.join(bases, ["queue", "block"]).mapInPandas(_place(Rounds(totals, quanta, sequence_tokens)), PIECES)
