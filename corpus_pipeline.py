@@ -20,13 +20,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps texts in one of the labelled languages; rows without a label get the one found.
 
+    A text whose n-grams would be likelier by chance than in its best language is in none.
     A corpus without any label teaches no language, so there all documents stay.
     """
     model = language_id.fit(docs)
     if not model.languages:
         return docs.select(COLUMNS)
     found = language_id.identify(docs.select(COLUMNS), model)
-    kept = found.where((F.col("language.lang") != language_id.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE))
+    known = (F.col("language.score") >= LEAST_LANGUAGE_SCORE) & (F.col("language.ngram_log_prob") >= language_id.CHANCE)
+    kept = found.where((F.col("language.lang") != language_id.UNDETERMINED) & known)
     return kept.withColumn("lang", F.coalesce("lang", "language.lang")).select(COLUMNS)
 
 
