@@ -27,6 +27,20 @@ def test_archived_pages_come_back(spark, scratch):
     assert warc.lookup(spark, archive, pages.limit(0)).count() == 0
 
 
+def test_every_payload_has_one_holder(spark, scratch):
+    rng = np.random.default_rng(2)
+    rows = [(None if i % 17 == 0 else int(rng.integers(0, 60)), f"http://h{i % 5}.org/{i}", f"page {rng.integers(0, 9)}" if i % 3 else "common", "h") for i in range(300)]
+    pages = spark.createDataFrame([*rows, (None, "http://alone.org/", "alone", "h")], PAGES)
+    found = warc.lookup(spark, warc.write_archives(pages, scratch), pages).collect()
+    largest = {html: max(p or -1 for p, _, h, _ in rows if h == html) for _, _, html, _ in rows}
+    assert len(found) == 301
+    held = {bytes(r["payload"]).decode(): r for r in found if r["record_type"] == "response"}
+    assert {html: r["page_id"] for html, r in held.items()} == largest | {"alone": None}
+    assert len(held) == sum(r["record_type"] == "response" for r in found)
+    holders = {r["payload_digest"]: r["page_id"] for r in held.values()}
+    assert all(r["refers_to"] == holders[r["payload_digest"]] for r in found if r["record_type"] == "revisit")
+
+
 def test_trust_and_distrust_follow_links(spark):
     link = '<a href="{}">x</a>'.format
     rows = [
@@ -48,6 +62,13 @@ def test_all_hosts_that_link_to_a_blocked_one_are_blocked(spark):
     assert found == {0: "block", 1: "allow", 2: "allow"} | {i: "block" for i in range(10, 20)}
 
 
+def test_many_trusted_links_do_not_outweigh_links_to_a_blocked_host(spark):
+    seeds = spark.range(42).selectExpr("cast(id as string) as host", "if(id > 1, 1.0D, 0.0D) as trust", "if(id = 0, 1.0D, 0.0D) as distrust")
+    links = spark.range(1, 42).selectExpr("cast(id as string) as host", "if(id = 1, '0', '1') as target", "1L as links")
+    found = {r["host"]: (r["trust"], r["distrust"]) for r in url_trust.spread(seeds, links).collect()}
+    assert found["1"] == pytest.approx((url_trust.DAMPING, url_trust.DAMPING))
+
+
 def test_distrust_spreads_until_it_has_settled(spark):
     seeds = spark.range(34).selectExpr("cast(id as string) as host", "0.0D as trust", "if(id = 0, 1.0D, 0.0D) as distrust")
     links = spark.range(1, 34).selectExpr("cast(id as string) as host", "cast(id - 1 as string) as target", "1L as links")

@@ -22,7 +22,7 @@ def corpus():
     texts = {i: (words(lang, 150), lang) for i, lang in enumerate(["aa", "bb"] * 30)}
     passage = words("aa", 60)
     texts |= {1000: texts[0], 1001: (texts[1][0] + " werk", "bb"), 1002: (f"{words('aa', 80)} {passage}", "aa"), 1003: (f"{passage} {words('aa', 80)}", None)}
-    return texts | {1004: ("123 456", None), 1005: (None, None), 1006: ("", "aa")}
+    return texts | {1004: ("123 456", None), 1005: (None, None), 1006: ("", "aa"), 1007: ("Σίσυφος κυλά την πέτρα " * 20, None)}
 
 
 @pytest.fixture(params=[True, False], ids=["labelled", "unlabelled"])
@@ -39,7 +39,7 @@ def test_each_stage_keeps_what_it_should(spark, folder):
         docs = stage(spark, docs, path)
         kept[name] = {r["doc_id"]: r for r in docs.collect()}
     every = set(corpus())
-    assert set(kept["language"]) == (every - {1004, 1005, 1006} if labelled else every)
+    assert set(kept["language"]) == (every - {1004, 1005, 1006, 1007} if labelled else every)
     if labelled:
         assert kept["language"][1003]["lang"] == "aa"
     assert set(kept["near_copies"]) == set(kept["language"]) - ({1000, 1001} if labelled else {1000, 1001, 1006})

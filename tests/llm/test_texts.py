@@ -83,8 +83,13 @@ def test_word_table_gives_the_tokenizers_ids(rows):
         assert np.frombuffer(table.encode(text), "<u4").tolist() == exact.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("weights", [None, {"hot": 0.1, "b": 0.6, "": 0.3}])
-def test_packing_places_each_token_once_at_the_mixture(documents, rows, weights):
+@pytest.mark.parametrize("own_queues", [1000, 1])
+@pytest.mark.parametrize("weights", [None, {"hot": 0.1, "b": 0.6, "": 0.3}, {"not there": 0.5}])
+def test_packing_places_each_token_once_at_the_mixture(documents, rows, weights, own_queues, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", own_queues)
+    monkeypatch.setattr(packing, "SHARED_QUEUES", 2)
+    if own_queues == 1:
+        rows = [(i, text, source if source == "hot" else f"site{i}") for i, text, source in rows]
     table, length = wordbpe.word_ids(wordbpe.default_path()), 256
     pieces = packing.pack(documents(rows), wordbpe.default_path(), length, weights=weights).orderBy("sequence_id", "offset").collect()
     texts, at = {i: b"" for i, _, _ in rows}, 0
@@ -95,7 +100,8 @@ def test_packing_places_each_token_once_at_the_mixture(documents, rows, weights)
     for p in pieces:
         assert p["sequence_id"] * length + p["offset"] == at
         at += p["length"]
-    if weights is None:
+    assert {(p["doc_id"], p["source"]) for p in pieces} == {(i, source or "") for i, _, source in rows}
+    if weights is None and own_queues > 1:
         totals = Counter()
         for p in pieces:
             totals[p["source"]] += p["length"]
@@ -141,10 +147,34 @@ def test_language_of_held_out_texts(spark):
     found = language_id.identify(frame, model)
     assert found.where("lang <> language.lang").count() == 0
     odd = spark.createDataFrame([(None,), ("",), ("123 !",)], "text string")
-    assert {tuple(r["language"]) for r in language_id.identify(odd, model).collect()} == {("und", 0.0)}
+    assert {tuple(r["language"]) for r in language_id.identify(odd, model).collect()} == {("und", 0.0, None)}
     assert language_id.identify(frame, language_id.fit(frame.limit(0))).where("language.lang <> 'und'").count() == 0
 
 
+def test_each_of_many_languages_is_told_apart_as_by_the_full_formula(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "PAIRS_AT_ONCE", 5000)
+    rng = random.Random(4)
+    letters = {f"l{k}": "".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 6)) for k in range(300)}
+    make = lambda lang: " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(40))
+    taught = [(make(lang), lang) for lang in letters for _ in range(2)]
+    model = language_id.fit(spark.createDataFrame(taught, "text string, lang string"))
+    assert model.languages == sorted(letters)
+    counts = np.full((len(letters), 1 << language_id.BUCKET_BITS), language_id.SMOOTHING)
+    for text, lang in taught:
+        buckets, n = language_id.ngram_counts(text)
+        counts[model.languages.index(lang), buckets] += n
+    log_probs = np.log(counts / counts.sum(axis=1, keepdims=True))
+    texts = [make(lang) for lang in list(letters)[:40]] + ["", "abc" * 700_000, "ж щ"]
+    for text, (lang, score, mean) in zip(texts, model.predict(texts), strict=True):
+        buckets, n = language_id.ngram_counts(text)
+        if not len(n):
+            assert (lang, score, mean) == ("und", 0.0, None)
+            continue
+        total = log_probs[:, buckets] @ n
+        assert total[model.languages.index(lang)] == pytest.approx(total.max(), rel=1e-6)
+        assert mean == pytest.approx(total.max() / n.sum(), rel=1e-5) and 0 < score <= 1
+
+
 def test_near_duplicates_match_all_pairs(documents, rows):
     rows = [*rows, *[(1000 + i, f"{rows[47][1]} tail{i}", "hot") for i in range(30)]]
     prints = [simhash.fingerprint(text) & (2**64 - 1) for _, text, _ in rows]

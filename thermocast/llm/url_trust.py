@@ -72,7 +72,8 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Scores of ``trust``, which spreads along links, and of ``distrust``, which spreads against them.
 
     ``seeds`` has each host once with its own trust and distrust from 0 to 1.  A host
-    keeps these, and links fill up the rest.  Links of a host to itself do not count.
+    keeps these, and links fill up the rest, so that no score exceeds 1 however many links
+    a host has.  Links of a host to itself do not count.
     """
     links = links.where("host <> target")
     totals = links.groupBy("host").agg(F.sum("links").alias("total"))
@@ -85,7 +86,7 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     settled = False
     while not settled:  # each step damps what still moves
         sent = scores.join(edges, (scores["kind"] == edges["kind"]) & (scores["host"] == edges["from"])).groupBy(scores["kind"], F.col("to").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("got"))
-        new = F.col("own") + (1 - F.col("own")) * DAMPING * F.coalesce("got", F.lit(0.0))
+        new = F.col("own") + (1 - F.col("own")) * DAMPING * F.least(F.coalesce("got", F.lit(0.0)), F.lit(1.0))
         scores = written(scores.join(sent, ["kind", "host"], "left").select("kind", "host", "own", new.alias("score"), F.abs(new - F.col("score")).alias("change")), "host-scores")
         settled = (scores.agg(F.max("change")).first()[0] or 0) <= SETTLED
     return scores.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("score"))).alias(kind) for kind in ("trust", "distrust")])
