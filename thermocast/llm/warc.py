@@ -147,12 +147,13 @@ def write_archives(pages: DataFrame, folder: str) -> Archive:
     pages = pages.select(F.col("page_id").cast("long"), "url", url_key(F.col("url")).alias("url_key"), F.coalesce("html", F.lit("")).alias("html"), F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
     # Holders are found from ids and digests alone.  The pages themselves are then dealt out by
     # both, so that a payload which very many pages share does not bring these to one task.
-    ids = pages.select("digest", "page_id").distinct()
-    holders = ids.join(ids.groupBy("digest").agg(F.max("page_id").alias("holder")), "digest")
-    same = (pages["digest"] == holders["digest"]) & pages["page_id"].eqNullSafe(holders["page_id"])
+    pages = pages.withColumn("page", F.coalesce(F.col("page_id").cast("string"), F.lit("")))  # joins pages without an id too
+    ids = pages.select("digest", "page", "page_id").distinct()
+    holders = ids.join(ids.groupBy("digest").agg(F.max("page_id").alias("holder")), "digest").select("digest", "page", "holder")
     # Of repeated rows that all could hold a payload, the first does.
-    nth = F.row_number().over(Window.partitionBy(pages["digest"], pages["page_id"]).orderBy("url"))
-    records = pages.join(holders, same).select(pages["page_id"], "url", "url_key", "html", "holder", (pages["page_id"].eqNullSafe(F.col("holder")) & (nth == 1)).alias("holds"))
+    nth = F.row_number().over(Window.partitionBy("digest", "page").orderBy("url"))
+    holds = F.col("page_id").eqNullSafe(F.col("holder")) & (nth == 1)
+    records = pages.join(holders, ["digest", "page"]).select("page_id", "url", "url_key", "html", "holder", holds.alias("holds"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = None
