@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thermocast.functions.scaling import unscale
 from thermocast.functions.sql import register_sql_functions
-from thermocast.operators import archive, baselines, buckets, features, history, lateness, outages, profiles, readings, request_context as context, requests, site_behaviour, split, stumps, time_weighted
+from thermocast.operators import archive, baselines, buckets, features, history, lateness, outages, profiles, readings, request_context as context, requests, site_behaviour, split, stumps, temperature_quantiles, time_weighted
 from thermocast.plans import model as model_plan
 from thermocast.plans import incremental, intervals, prepare, published, retraining, scoring, site_series, training
 from thermocast.session import join_path, new_run_dir
@@ -181,6 +181,13 @@ def site_thermal_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_behaviour.site_thermal_response(_readings(spark, tables_dir))
 
 
+def site_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low, median and high indoor temperature of each site and month, from sketches kept for each day."""
+    path = join_path(new_run_dir(spark, "site_temperature_quantiles"), "daily_sketches")
+    temperature_quantiles.daily_sketches(_readings(spark, tables_dir)).write.parquet(path)
+    return temperature_quantiles.temperature_quantiles(spark.read.parquet(path), F.date_format("day", "yyyy-MM"))
+
+
 # ---------------------------------------------------------------- uploads
 
 
