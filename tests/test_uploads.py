@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from thermocast.sources.replay import land_upload_files
 from thermocast.sources.uploads import duplicate_uploads, ingest_checked, ingest_uploads, validate_uploads
@@ -78,3 +79,21 @@ def test_streamed_files_give_the_same_readings_as_their_lines(spark, scratch):
     streamed, expected = spark.read.parquet(sink), ingest_uploads(lines)
     assert streamed.count() == 5
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+
+def test_large_streamed_files_are_shared_among_tasks(spark, scratch):
+    rows = [(fid, fid, "f.csv", i + 1, f"2024-01-01T10:00,{i},{fid},") for fid in (1, 2, 3) for i in range(400 * fid)]
+    lines = spark.createDataFrame(rows, "file_id long, site_id long, file_name string, line_no int, line string")
+    landing, sink, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    land_upload_files(lines, landing)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5000b")
+    try:
+        run_available(upload_stream(spark, landing), sink, ckpt)
+    finally:
+        spark.conf.set(size, before)
+    streamed, expected = spark.read.parquet(sink), ingest_uploads(lines)
+    tasks = streamed.where("file_id = 3").select(F.input_file_name()).distinct().count()
+    assert tasks > 5 and streamed.count() == 2397
+    assert streamed.exceptAll(expected).count() == 0
