@@ -71,6 +71,15 @@ def test_repeats_are_the_same_where_every_symbol_is_common(documents, rows, monk
     assert Counter(map(tuple, found.collect())) == brute_repeats(rows)
 
 
+def test_long_words_of_two_letters_differ(documents):
+    # Made-up words for which any sum of letters times powers modulo 2**64 is the same.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    rest = " ".join(map(str, range(19)))
+    texts = [(1, f"{word} {rest}", "s"), (2, f"{word.translate({97: 'b', 98: 'a'})} {rest}", "s"), (3, f"{word} {rest}", "s")]
+    found = substring_dedup.remove_repeats(documents(texts)).select("doc_id", "repeats.n_removed")
+    assert sorted(map(tuple, found.collect())) == [(1, 0), (2, 0), (3, 20)]
+
+
 def test_texts_without_repeats_can_keep_their_layout(documents):
     kept = substring_dedup.remove_repeats(documents([(1, "a\n\n b", "s")]), keep_layout=True).first()
     assert kept["text"] == "a\n\n b" and kept["ids"] == "x"

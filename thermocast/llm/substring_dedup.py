@@ -93,7 +93,12 @@ def word_hashes(text: bytes) -> np.ndarray:
         inside = np.zeros(len(chars) + 2, dtype=bool)
         inside[1:-1] = (chars != 32) & ((chars < 9) | (chars > 13))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        found.append(Spans(chars.astype(np.uint64) + np.uint64(1)).hash(edges[::2], edges[1::2]))
+        lengths = edges[1::2] - edges[::2]
+        if len(lengths):
+            # Letters are mixed with their places, since sums of powers agree for some long words of two letters.
+            first = np.cumsum(lengths) - lengths
+            place = np.arange(lengths.sum()) - np.repeat(first, lengths)
+            found.append(_mix(np.add.reduceat(_mix((place.astype(np.uint64) << np.uint64(8)) + chars[inside[1:-1]] + np.uint64(1)), first)))
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
