@@ -26,9 +26,9 @@ MAX_TRAINING_ROWS = 40_000
 SMOOTHING = 0.5
 #: The mean log-probability of n-grams that fall in any bucket alike.
 CHANCE = -BUCKET_BITS * float(np.log(2))
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 17
 #: So many pairs of an n-gram and a language are looked up together.
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 #: A task that fits a model counts so many languages before it passes the counts on.
 LANGUAGES_AT_ONCE = 200
 
