@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from thermocast.operators.baselines import baseline_rmse
 from thermocast.operators.split import with_folds
-from thermocast.plans.model import fit_model, load_model, predict, save_model
+from thermocast.plans import model as model_plan
+from thermocast.plans.model import WEIGHT, combine_similar_rows, fit_model, load_model, predict, save_model
 from thermocast.plans.intervals import answer_with_ranges, half_width, train_with_ranges
 from thermocast.plans.retraining import compare_with_current, forecast_backtest
 from thermocast.plans.scoring import answer_requests, compare_saved_model, score_requests
@@ -89,6 +90,22 @@ def test_concurrent_tuning_equals_stock_cross_validator(spark, small_tables):
     assert [c[2] for c in ours.candidates] == pytest.approx(stock.avgMetrics, rel=1e-12)
 
 
+def test_summed_up_rows_give_the_same_model(spark, monkeypatch):
+    # made-up buckets, several of them for each weekday, part of day and outdoor mean
+    made = "id % 3 as fold", "cast(id % 7 + 1 as int) as week_day", "cast(id % 4 + 1 as int) as day_period", "id % 20 / 20D as norm_outdoor"
+    rows = spark.range(6000, numPartitions=40).selectExpr(*made, "id % 20 / 40D + id % 7 / 100D + id % 11 / 1000D as norm_indoor")
+    summed = combine_similar_rows(rows, ["norm_outdoor"], ModelSettings(), "fold")
+    n, weights, labels = summed.agg(F.count("*"), F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col("norm_indoor"))).first()
+    assert n == 420 and weights == 6000 and labels == pytest.approx(rows.agg(F.sum("norm_indoor")).first()[0])
+    settings = ModelSettings(depth_grid=(2,), rounds_grid=(2, 4))
+    each = fit_model(rows, settings)
+    monkeypatch.setattr(model_plan, "ROWS_AS_THEY_ARE", 0)
+    together = fit_model(rows, settings)
+    assert [c[2] for c in together.candidates] == pytest.approx([c[2] for c in each.candidates], rel=1e-9)
+    score = lambda fitted: [r[0] for r in predict(fitted, rows.limit(420)).select("prediction").collect()]
+    assert score(together) == pytest.approx(score(each), rel=1e-9)
+
+
 def test_series_is_completed_and_errors_are_reported_by_month(spark, run):
     nan = float("nan")
     # made-up buckets: measured, outdoor only, neither, and not-a-number means
