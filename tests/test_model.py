@@ -181,3 +181,20 @@ def test_only_a_better_model_is_promoted(spark, run, small_tables):
     better = compare_with_current(spark, other, run.fitted, (5, 5), own).collect()
     assert [r["promoted"] for r in better] == [False, True] and better[1]["rmse_degrees"] < 1e-9
     assert [r["promoted"] for r in compare_with_current(spark, other, run.fitted, (5, 5), own.limit(0)).collect()] == [True, False]
+
+
+def test_fits_of_few_rows_take_one_task(spark, monkeypatch):
+    # made-up buckets, scattered over many partitions as after a shuffle
+    made = "id % 3 as fold", "cast(id % 7 + 1 as int) as week_day", "cast(id % 4 + 1 as int) as day_period", "id % 20 / 20D as norm_outdoor"
+    rows = spark.range(420, numPartitions=40).selectExpr(*made, "id % 20 / 40D as norm_indoor")
+    partitions, estimator = [], model_plan.gbt_estimator
+
+    def watched(*args, **params):
+        gbt = estimator(*args, **params)
+        fit = gbt.fit
+        gbt.fit = lambda data: partitions.append(data.rdd.getNumPartitions()) or fit(data)
+        return gbt
+
+    monkeypatch.setattr(model_plan, "gbt_estimator", watched)
+    fit_model(rows, ModelSettings(depth_grid=(1,), rounds_grid=(1, 2)))
+    assert partitions == [1, 1, 1, 1]
