@@ -198,3 +198,21 @@ def test_fits_of_few_rows_take_one_task(spark, monkeypatch):
     monkeypatch.setattr(model_plan, "gbt_estimator", watched)
     fit_model(rows, ModelSettings(depth_grid=(1,), rounds_grid=(1, 2)))
     assert partitions == [1, 1, 1, 1]
+
+
+def test_steps_of_a_fit_do_not_carry_the_plan_of_its_rows(spark, monkeypatch):
+    # made-up buckets out of a shuffle
+    made = "id % 3 as fold", "cast(id % 7 + 1 as int) as week_day", "cast(id % 4 + 1 as int) as day_period", "id % 20 / 20D as norm_outdoor"
+    rows = spark.range(420).selectExpr(*made, "id % 20 / 40D as norm_indoor").repartition(4)
+    lineages, estimator = [], model_plan.gbt_estimator
+
+    def watched(*args, **params):
+        gbt = estimator(*args, **params)
+        fit = gbt.fit
+        gbt.fit = lambda data: lineages.append(data.rdd.toDebugString().decode()) or fit(data)
+        return gbt
+
+    monkeypatch.setattr(model_plan, "gbt_estimator", watched)
+    fitted = fit_model(rows, ModelSettings(depth_grid=(1,), rounds_grid=(1, 2)))
+    assert fitted.best == (1, 2) and fitted.boosted_trees.getNumTrees == 2
+    assert len(lineages) == 4 and not any("Shuffled" in lineage for lineage in lineages)
