@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from thermocast import jobs
 from thermocast.operators import request_context, site_behaviour, time_weighted
 
 READINGS = "reading_id long, site_id long, ts_text string, outdoor_temp double, indoor_temp double, energy double, received_at timestamp_ntz"
@@ -54,3 +55,11 @@ def test_requests_see_only_what_had_arrived(spark):
     found = {r["request_id"]: (r["reading_id"], r["age_minutes"]) for r in request_context.request_context(requests, readings).collect()}
     assert found == {0: (None, None), 1: (1, 1), 2: (1, 2820), 3: (3, 2880), 4: (3, 42600), 9: (None, None)}
     assert request_context.request_context(requests, readings.where(F.lit(False))).where("reading_id is not null").count() == 0
+
+
+def test_measurements_are_stored_before_they_are_weighted(spark, small_tables, monkeypatch):
+    sources, weigh = [], time_weighted.means_of_held_values
+    monkeypatch.setattr(time_weighted, "means_of_held_values", lambda measured, *rest: sources.extend(measured.inputFiles()) or weigh(measured, *rest))
+    assert jobs.time_weighted_bucket_means(spark, small_tables).count() > 0
+    # Deliveries are told apart once, and all that follows reads the measurements.
+    assert sources and not any("readings.parquet" in path for path in sources)

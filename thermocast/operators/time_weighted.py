@@ -54,16 +54,29 @@ def _values(measured: DataFrame) -> DataFrame:
     return each.groupBy("site_id", "of.kind", "at").agg(F.avg("of.value").alias("value"))
 
 
+def distinct_measurements(readings: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Site, time and temperatures of every measurement with a usable time, once however often delivered."""
+    return valid_readings(dedupe_readings(readings), settings).select("site_id", "ts", "indoor_temp", "outdoor_temp")
+
+
 def time_weighted_bucket_means(readings: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scaled mean temperatures per site, date and part of day, weighted by time.
+    """Scaled mean temperatures per site, date and part of day, weighted by time (see ``means_of_held_values``).
+
+    Repeated deliveries count once, and unusable times not at all.
+    """
+    return means_of_held_values(distinct_measurements(readings, settings), settings)
+
+
+def means_of_held_values(measured: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Time-weighted scaled means of ``distinct_measurements``.
+
+    These are read three times, so store them first if there are many.
 
-    Repeated deliveries count once, and unusable times not at all.  Indoor and outdoor
-    values are taken apart: each holds until the site's next one of its kind, for a day at
-    most, and not beyond the latest measurement of all sites.  A part of day without
-    readings has a row if an earlier value still holds; ``indoor_minutes`` and
+    Indoor and outdoor values are taken apart: each holds until the site's next one of its
+    kind, for a day at most, and not beyond the latest measurement of all sites.  A part of
+    day without readings has a row if an earlier value still holds; ``indoor_minutes`` and
     ``outdoor_minutes`` say for how long.
     """
-    measured = valid_readings(dedupe_readings(readings), settings)
     latest = measured.agg(_minutes(F.max("ts"))).scalar()
     values = _values(measured).withColumn("day", F.floor(F.col("at") / DAY_MINUTES))
     # The first value of a day also ends the last one of the day before.
