@@ -64,6 +64,18 @@ def test_backfill_takes_up_new_months_and_late_rows(spark, readings, expected, s
         assert _rows(found) == _rows(site_features(part).select(*incremental.FEATURE_COLUMNS))
 
 
+def test_changed_readings_change_the_content_of_their_month_only(spark):
+    # made-up readings: two in one month, one in the year 0000, whose id must not be that of a marker
+    rows = [("2023-03-01T10:00", 1.0), ("2023-03-01T10:00", 1.0), ("0000-01-05T10:00", 2.0)]
+    found = []
+    for extra in ([], rows[:2], [("2023-04-01T00:00", 1.0)]):
+        made = spark.createDataFrame(rows + extra, "ts_text string, outdoor_temp double")
+        found.append(incremental._month_contents(made.withColumn("month", incremental._month_id("ts_text"))))
+    first, repeated, later = found
+    assert set(first) == {202303, 101} and set(later) == {202303, 202304, 101}
+    assert repeated[202303] != first[202303] == later[202303] and repeated[101] == first[101]
+
+
 def test_a_day_is_merged_only_once_it_is_closed(spark, readings, scratch):
     table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
     for until in ("2023-01-05 12:00:00", "2023-01-06 12:00:00"):

@@ -169,8 +169,10 @@ def feature_table(log: KeyedChangeLog) -> DataFrame:
     return current.select(*FEATURE_COLUMNS)
 
 
-def _month_id(col) -> F.Column:
-    return F.date_format(col, "yyyyMM").cast("long")
+def _month_id(ts_text: str) -> F.Column:
+    """``yyyyMM`` of valid time text, from its digits; the year 0000 counts as 0001, as ids below 100 are markers."""
+    year, month = (F.substring(ts_text, start, length).try_cast("long") for start, length in ((1, 4), (6, 2)))
+    return F.greatest(year, F.lit(1)) * 100 + month
 
 
 STAGED = 1  # marker id of the staging step (quarantine is 0, months are yyyyMM)
@@ -179,9 +181,11 @@ CONTENT = "source_content"
 
 def _month_contents(usable: DataFrame) -> dict[int, str]:
     """Row count and content hash of each measurement month; one row per month reaches the driver."""
-    hashed = F.xxhash64(*[c for c in usable.columns if c != "month"]).cast("decimal(38,0)")
-    rows = usable.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.sum(hashed).alias("h")).collect()
-    return {int(r["month"]): f"{r['n']}:{r['h']}" for r in rows}
+    hashed = usable.select("month", F.xxhash64(*[c for c in usable.columns if c != "month"]).alias("h"))
+    # Summed in three parts of 22 bits, which as whole numbers cannot overflow.
+    parts = [F.sum(F.shiftrightunsigned("h", bits).bitwiseAND(F.lit(2**22 - 1))) for bits in (0, 22, 44)]
+    rows = hashed.groupBy("month").agg(F.count(F.lit(1)), *parts).collect()
+    return {int(month): ":".join(map(str, content)) for month, *content in rows}
 
 
 def monthly_backfill(
@@ -207,7 +211,7 @@ def monthly_backfill(
     )
     log.mark_applied([0], 0, attempt)
     usable = valid_readings(readings, settings).select(
-        "site_id", "ts_text", "outdoor_temp", "indoor_temp", "energy", _month_id("ts").alias("month")
+        "site_id", "ts_text", "outdoor_temp", "indoor_temp", "energy", _month_id("ts_text").alias("month")
     )
     contents = _month_contents(usable)
     finished = log.read_committed(join_path(table_path, "months"))
