@@ -216,3 +216,5 @@ def test_steps_of_a_fit_do_not_carry_the_plan_of_its_rows(spark, monkeypatch):
     fitted = fit_model(rows, ModelSettings(depth_grid=(1,), rounds_grid=(1, 2)))
     assert fitted.best == (1, 2) and fitted.boosted_trees.getNumTrees == 2
     assert len(lineages) == 4 and not any("Shuffled" in lineage for lineage in lineages)
+    # rows cached in one place would draw all fits there
+    assert not any("Memory" in lineage for lineage in lineages)
