@@ -1,10 +1,12 @@
 """Training, saving, loading and scoring the boosted-tree model (small grid for speed)."""
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
+from thermocast import jobs
 from thermocast.operators.baselines import baseline_rmse
 from thermocast.operators.split import with_folds
 from thermocast.plans import model as model_plan
@@ -183,6 +185,21 @@ def test_only_a_better_model_is_promoted(spark, run, small_tables):
     assert [r["promoted"] for r in compare_with_current(spark, other, run.fitted, (5, 5), own.limit(0)).collect()] == [True, False]
 
 
+def test_current_and_new_model_are_trained_at_the_same_time(spark, run, small_tables, monkeypatch):
+    both, in_service = Barrier(2, timeout=60), []
+
+    def trained(*args, **kwargs):
+        both.wait()  # fails if the other training doesn't begin before this one ends
+        return run
+
+    monkeypatch.setattr(jobs, "trained_archive_model", trained)
+    monkeypatch.setattr(jobs.training, "train_and_score", trained)
+    monkeypatch.setattr(jobs.published, "publish", lambda spark, key, record: in_service.append(record))
+    report = jobs.retrain_and_promote(spark, small_tables).collect()
+    assert [(r["model"], r["promoted"]) for r in report] == [("current", True), ("retrained", False)]
+    assert report[0]["test_rows"] == report[1]["test_rows"] > 0 and in_service == [run.record()]
+
+
 def test_fits_of_few_rows_take_one_task(spark, monkeypatch):
     # made-up buckets, scattered over many partitions as after a shuffle
     made = "id % 3 as fold", "cast(id % 7 + 1 as int) as week_day", "cast(id % 4 + 1 as int) as day_period", "id % 20 / 20D as norm_outdoor"
