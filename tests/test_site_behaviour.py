@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from frames import assert_same_rows, duckdb_frame, to_pandas
 from thermocast import jobs
 from thermocast.operators import request_context, site_behaviour, time_weighted
 
@@ -46,6 +47,23 @@ def test_values_weigh_as_long_as_they_stand(spark):
     assert found["01", 1]["norm_indoor"] * 84 - 40 == pytest.approx(20) and found["01", 1]["norm_outdoor"] is None
 
 
+def test_held_values_are_right_at_midnight_and_for_odd_rows(spark, scratch):
+    nan, inf = float("nan"), float("inf")
+    rows = [(1, "2024-01-01T23:59", 1.0, 10.0), (1, "2024-01-01T23:59", None, 20.0), (1, "2024-01-02T00:00", 3.0, None), (1, "2024-01-02T12:00", nan, 30.0)]
+    rows += [(None, "2024-01-01T00:00", 5.0, nan), (None, "2024-01-02T00:00", 6.0, 7.0), (None, None, 6.0, 7.0), (2, "1969-12-31T23:30", 1.0, inf), (2, "1970-01-01T12:00", 2.0, 1.0)]
+    rows_of(spark, rows + [(1, "2024-01-05T00:00", None, None)]).coalesce(1).write.parquet(f"{scratch}/readings")
+    spark.read.parquet(f"{scratch}/readings").toPandas().to_parquet(f"{scratch}/readings.parquet")
+    found = time_weighted.time_weighted_bucket_means(spark.read.parquet(f"{scratch}/readings"))
+    assert_same_rows(to_pandas(found), duckdb_frame(scratch, time_weighted.TIME_WEIGHTED_BUCKET_MEANS_SQL))
+
+
+def test_values_are_shuffled_once(spark, scratch):
+    rows_of(spark, [(1, "2024-01-01T05:00", 1.0, 10.0)]).selectExpr("site_id", "timestamp_ntz '2024-01-01 05:00:00' as ts", "outdoor_temp", "indoor_temp").write.parquet(f"{scratch}/m")
+    plan = time_weighted.means_of_held_values(spark.read.parquet(f"{scratch}/m"))._jdf.queryExecution().executedPlan().toString()
+    # By site and day: the values, the same ones again (reused when run) for the last of each day, and these last ones.
+    assert plan.count("Exchange hashpartitioning(site_id") == plan.count("Exchange hashpartitioning(") == 3
+
+
 def test_requests_see_only_what_had_arrived(spark):
     at = lambda text: datetime.fromisoformat(text)
     readings = spark.createDataFrame(

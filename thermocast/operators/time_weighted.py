time_weighted_bucket_means: shuffle the values once, by site and day

Symptom: the weighting shuffled 775 MB for 5 million readings, on top of the 164 MB that telling deliveries apart takes.
Evidence: each value crossed the network three times (to average equal times, to find the next value, to sum up parts of days), with indoor and outdoor values as rows of their own; the first two and the last used different keys.
Fix: both temperatures stay in one row, dealt by site and day. The last value of a day is also sent to the day after, so every day is averaged, ordered and summed where it lies.
Effect: at 1 GB of input CPU 1843 -> 1062 s, shuffle 9.99 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.40 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 805 -> 973 MB; at 6 GB of input CPU 10680 -> 5337 s, shuffle 60.31 -> 19.33 GB, spill 14.80 -> 0.00 GB, read 19.49 -> 14.41 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 1644 -> 1040 MB; with hot keys, at 1 GB of input CPU 2067 -> 1146 s, shuffle 9.27 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.37 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 805 -> 973 MB.

@@ -1,8 +1,8 @@
 """Feature means in which each value weighs as long as it stood.
 
 A sensor that reports in bursts would otherwise drown its own quiet hours.  A value holds
-until the site's next one, but for a day at most, so what follows a value is known from its
-own day and the first value of the day after.  No task therefore needs more than one site's day.
+until the site's next one, but for a day at most, so a day's means are known from its own
+values and the last ones of the day before.  No task therefore needs more than one site's day.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from thermocast.operators.readings import DEDUPE_READINGS_SQL, READINGS_WITH_CAL
 from thermocast.settings import DEFAULT_SETTINGS, ModelSettings
 
 DAY_MINUTES = 24 * 60
+KINDS = ("indoor", "outdoor")
 
 #: Distinct measurements with their calendar keys.
 MEASUREMENTS_SQL = READINGS_WITH_CALENDAR_SQL.replace("FROM readings", f"FROM ({DEDUPE_READINGS_SQL})")
@@ -48,10 +49,28 @@ def _minutes(ts: F.Column) -> F.Column:
 
 
 def _values(measured: DataFrame) -> DataFrame:
-    """``site_id``, ``kind`` and ``at`` (minutes since 1970) once, with the mean ``value`` measured then."""
-    kinds = [F.struct(F.lit(kind).alias("kind"), F.nanvl(f"{kind}_temp", F.lit(None)).alias("value")) for kind in ("indoor", "outdoor")]
-    each = measured.select("site_id", _minutes(F.col("ts")).alias("at"), F.explode(F.array(*kinds)).alias("of")).where("of.value is not null")
-    return each.groupBy("site_id", "of.kind", "at").agg(F.avg("of.value").alias("value"))
+    """Usable ``indoor`` and ``outdoor`` temperatures with their ``day`` and minute ``at``, both counted from 1970.
+
+    They are dealt by site and day, as all later steps need them, so that they are shuffled only once.
+    """
+    at = _minutes(F.col("ts"))
+    usable = [F.nanvl(f"{kind}_temp", F.lit(None)).alias(kind) for kind in KINDS]
+    each = measured.select("site_id", F.floor(at / DAY_MINUTES).alias("day"), at.alias("at"), *usable)
+    return each.where("indoor is not null or outdoor is not null").repartition("site_id", "day")
+
+
+def _carried_over(values: DataFrame) -> DataFrame:
+    """The last value of each kind and day, as it stands before the first minute of the day after.
+
+    ``indoor_until`` and ``outdoor_until`` tell when a day has passed since it was measured.
+    """
+    last = []
+    for kind in KINDS:
+        measured_at = F.when(F.col(kind).isNotNull(), F.col("at"))
+        last += [F.max_by(kind, measured_at).alias(kind), (F.max(measured_at) + DAY_MINUTES).alias(f"{kind}_until")]
+    means = values.groupBy("site_id", "day", "at").agg(*[F.avg(kind).alias(kind) for kind in KINDS])
+    next_day = means.groupBy("site_id", "day").agg(*last).withColumn("day", F.col("day") + 1)
+    return next_day.withColumn("at", F.col("day") * DAY_MINUTES - 1).repartition("site_id", "day")
 
 
 def distinct_measurements(readings: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -70,7 +89,7 @@ def time_weighted_bucket_means(readings: DataFrame, settings: ModelSettings = DE
 def means_of_held_values(measured: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Time-weighted scaled means of ``distinct_measurements``.
 
-    These are read three times, so store them first if there are many.
+    These are read more than once, so store them first if there are many.
 
     Indoor and outdoor values are taken apart: each holds until the site's next one of its
     kind, for a day at most, and not beyond the latest measurement of all sites.  A part of
@@ -78,28 +97,33 @@ def means_of_held_values(measured: DataFrame, settings: ModelSettings = DEFAULT_
     ``outdoor_minutes`` say for how long.
     """
     latest = measured.agg(_minutes(F.max("ts"))).scalar()
-    values = _values(measured).withColumn("day", F.floor(F.col("at") / DAY_MINUTES))
-    # The first value of a day also ends the last one of the day before.
-    firsts = values.groupBy("site_id", "kind", "day").agg(F.min("at").alias("at"))
-    firsts = firsts.select("site_id", "kind", "at", F.lit(None).cast("double").alias("value"), (F.col("day") - 1).alias("day"))
-    following = F.lead("at").over(Window.partitionBy("site_id", "kind", "day").orderBy("at"))
-    longest = F.col("at") + DAY_MINUTES
-    held = values.unionByName(firsts).withColumn("ends", F.least(F.coalesce(following, longest), longest, latest)).where("value is not null and ends > at")
+    values = _values(measured)
+    until = {f"{kind}_until": F.col("at") + DAY_MINUTES for kind in KINDS}
+    values = values.withColumns(until).unionByName(_carried_over(values))
+    at_once = Window.partitionBy("site_id", "day", "at")
+    values = values.withColumns({kind: F.avg(kind).over(at_once) for kind in KINDS})
+
+    midnight = F.col("day") * DAY_MINUTES
+    ends = {}
+    for kind in KINDS:
+        # Of several rows at one time, all but the last end at once.
+        following = F.expr(f"lead(if({kind} is null, null, at)) ignore nulls over (partition by site_id, day order by at)")
+        ends[f"{kind}_ends"] = F.when(F.col(kind).isNotNull(), F.least(following, f"{kind}_until", latest)).otherwise(F.col("at"))
+    held = values.withColumns(ends)
 
     edges = [0, *(60 * hour for hour in settings.period_edges), DAY_MINUTES]
-    parts = len(edges) - 1
-    edge = lambda n: F.floor(n / parts) * DAY_MINUTES + F.element_at(F.array(*map(F.lit, edges)), (n % parts + 1).cast("int"))
-    part_of = lambda at: F.floor(at / DAY_MINUTES) * parts + sum((at % DAY_MINUTES >= e).cast("int") for e in edges[1:-1])
-    touched = held.withColumn("part", F.explode(F.sequence(part_of(F.col("at")), part_of(F.col("ends") - 1))))
-    minutes = F.least("ends", edge(F.col("part") + 1)) - F.greatest("at", edge(F.col("part")))
-    columns = {}
-    for kind in ("indoor", "outdoor"):
-        own = F.when(F.col("kind") == kind, F.col("minutes"))
-        columns[f"{kind}_minutes"] = F.coalesce(F.sum(own), F.lit(0)).cast("long")
-        columns[f"norm_{kind}"] = scale(F.sum(own * F.col("value")) / F.sum(own), settings.lower_bound, settings.upper_bound)
-    found = touched.withColumn("minutes", minutes).groupBy("site_id", "part").agg(*[c.alias(name) for name, c in columns.items()])
-    day = F.date_from_unix_date(F.floor(F.col("part") / parts).cast("int"))
+    parts = {}
+    for period, (begins, closes) in enumerate(zip(edges, edges[1:]), start=1):
+        columns = {}
+        for kind in KINDS:
+            minutes = F.greatest(F.least(f"{kind}_ends", midnight + closes) - F.greatest("at", midnight + begins), F.lit(0))
+            mean = F.sum(F.when(minutes > 0, minutes * F.col(kind))) / F.nullif(F.sum(minutes), F.lit(0))
+            columns[f"{kind}_minutes"], columns[f"norm_{kind}"] = F.sum(minutes), scale(mean, settings.lower_bound, settings.upper_bound)
+        parts[f"part_{period}"] = F.struct(F.lit(period).alias("day_period"), *[c.alias(name) for name, c in columns.items()])
+    days = held.groupBy("site_id", "day").agg(*[part.alias(name) for name, part in parts.items()])
+    found = days.select("site_id", "day", F.inline(F.array(*parts))).where("indoor_minutes > 0 or outdoor_minutes > 0")
+    day = F.date_from_unix_date(F.col("day").cast("int"))
     return found.select(
-        "site_id", calendar_date(day).alias("date"), iso_weekday(day).alias("week_day"), (F.col("part") % parts + 1).cast("int").alias("day_period"),
+        "site_id", calendar_date(day).alias("date"), iso_weekday(day).alias("week_day"), "day_period",
         "indoor_minutes", "outdoor_minutes", "norm_indoor", "norm_outdoor",
     )
