@@ -114,3 +114,23 @@ def test_readings_without_arrival_time_are_merged_first(spark, readings, scratch
         base = os.path.join(scratch, str(rows.count()))
         log = incremental.apply_daily_batches(spark, rows, base + "-t", base + "-q", days_per_commit=400, closed_through=incremental.ALL_DAYS)
         assert _rows(incremental.feature_table(log)) == _rows(site_features(rows).select(*incremental.FEATURE_COLUMNS))
+
+
+def test_a_commit_reads_its_readings_once_for_the_sums(spark, readings, scratch, monkeypatch):
+    plans, write = [], KeyedChangeLog.write_commit
+    monkeypatch.setattr(KeyedChangeLog, "write_commit", lambda log, rows, *rest: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or write(log, rows, *rest))
+    incremental.apply_daily_batches(spark, readings, os.path.join(scratch, "t"), os.path.join(scratch, "q"), days_per_commit=200, max_commits=2)
+    assert [plan.count("Relation [reading_id") for plan in plans] == [1, 1]
+
+
+def test_late_readings_are_added_to_their_bucket_unless_it_has_no_site(spark, scratch):
+    # made-up readings: the second of each site arrives a day late, one has no temperatures
+    rows = [(site, f"2024-01-01T12:0{late}", 10.0 * late, 20.0 + late, f"2024-01-0{1 + late} 13:00:00") for site in (1, None) for late in (0, 1)]
+    rows += [(2, "2024-01-01T12:00", None, None, "2024-01-01 13:00:00"), (2, "2024-01-01T12:00", None, None, "2024-01-02 13:00:00")]
+    made = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "reading_id long, site_id long, ts_text string, outdoor_temp double, indoor_temp double, received string")
+    made = made.withColumn("received_at", F.col("received").cast("timestamp_ntz"))
+    log = incremental.apply_daily_batches(spark, made, os.path.join(scratch, "t"), os.path.join(scratch, "q"), closed_through=incremental.ALL_DAYS)
+    found = {r["site_id"]: (r["norm_outdoor"], r["norm_indoor"]) for r in incremental.feature_table(log).collect()}
+    scaled = lambda *temperatures: tuple(pytest.approx((t + 40) / 84) for t in temperatures)
+    # Without a site, a bucket cannot be told from others and has the latest batch only.
+    assert found == {1: scaled(5.0, 20.5), None: scaled(10.0, 21.0), 2: (None, None)}

@@ -122,16 +122,17 @@ def apply_days(
         "errorifexists"
     ).parquet(attempt_path(quarantine_path, first, attempt))
     stats = _batch_stats(rows, settings)
-    before = log.current(before=first)
-    if before is not None:
-        prior = before.join(stats.select(*BUCKET_KEYS).distinct(), list(BUCKET_KEYS), "left_semi").select(
-            *BUCKET_KEYS, F.lit(0).cast("long").alias(BATCH), *STAT_COLUMNS
-        )
-        stats = stats.unionByName(prior)
     running = Window.partitionBy(*BUCKET_KEYS).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, 0)
     cumulative = stats.select(
         *BUCKET_KEYS, BATCH, *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(c) for c in STAT_COLUMNS]
-    ).where(F.col(BATCH) > 0)
+    )
+    before = log.current(before=first)
+    if before is not None:
+        # Joined after the sums, so that the readings are read and summed up only once.
+        prior = before.select(*BUCKET_KEYS, *[F.col(c).alias(f"prior_{c}") for c in STAT_COLUMNS])
+        cumulative = cumulative.join(prior, list(BUCKET_KEYS), "left").withColumns(
+            {c: F.col(c) + F.coalesce(F.col(f"prior_{c}"), F.lit(0)) for c in STAT_COLUMNS}
+        )
     log.write_commit(_with_means(cumulative, settings).select(*FEATURE_COLUMNS, *STAT_COLUMNS, BATCH), first, attempt)
     log.mark_applied(days, first, attempt)
 
